@@ -9,8 +9,9 @@ collected except the small counts an iterative algorithm needs to stop.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from txweave.operators import flows, validation
+from txweave.operators import communities, components, flows, paths, profile, ranking, triangles, validation
 from txweave.operators.graph import (
     TransactionGraph,
     build_graph,
@@ -18,6 +19,9 @@ from txweave.operators.graph import (
     id_range_subgraph as _id_range_subgraph,
     resolve_transfer_addresses,
 )
+from txweave.plans import load, report
+from txweave.runtime import scratch_path
+from txweave.sinks import text_files
 from txweave.sources import export_lines as lines_mod
 from txweave.sources.tables import (
     read_route_requests,
@@ -34,12 +38,19 @@ def load_graph(spark: SparkSession, tables_dir: str) -> TransactionGraph:
 
 # --- sources -----------------------------------------------------------------
 
-def normalize_whitespace(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cleaned_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines_mod.normalize_export_tables(
         read_wallet_lines(spark, tables_dir), read_transfer_lines(spark, tables_dir)
     )
 
 
+def normalize_whitespace(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean both line tables, write the cleaned text files and return the cleaned rows."""
+    cleaned = cleaned_lines(spark, tables_dir)
+    load.write_cleaned_text(cleaned, out_dir or scratch_path(spark, "cleaned-lines"))
+    return cleaned
+
+
 def read_wallets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines_mod.parse_wallet_lines(read_wallet_lines(spark, tables_dir))
 
@@ -81,7 +92,7 @@ def parallel_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validation.repeated_lines(normalize_whitespace(spark, tables_dir))
+    return validation.repeated_lines(cleaned_lines(spark, tables_dir))
 
 
 # --- graph construction and lookups ----------------------------------------------
@@ -162,3 +173,214 @@ def top_fee_payers(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFra
 
 def top_degree_wallets(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     return flows.top_degree_wallets(load_graph(spark, tables_dir), k)
+
+
+# --- iterative graph analyses ------------------------------------------------------
+
+def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return components.with_components(load_graph(spark, tables_dir))
+
+
+def component_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return components.component_summary(components.with_components(load_graph(spark, tables_dir)))
+
+
+def component_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return components.component_count(components.with_components(load_graph(spark, tables_dir)))
+
+
+def largest_component_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return components.largest_component_members(components.with_components(load_graph(spark, tables_dir)))
+
+
+def component_flow_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    graph = load_graph(spark, tables_dir)
+    return components.component_flow_totals(graph, components.with_components(graph))
+
+
+def component_subgraph(spark: SparkSession, tables_dir: str, wallet: int = 0) -> DataFrame:
+    graph = load_graph(spark, tables_dir)
+    return components.component_edges(graph, components.with_components(graph), wallet)
+
+
+def pagerank_static(spark: SparkSession, tables_dir: str, iterations: int = 15) -> DataFrame:
+    graph = load_graph(spark, tables_dir)
+    return graph.with_address(ranking.pagerank_static(graph, iterations)).select("id", "address", "rank")
+
+
+def pagerank_dynamic(spark: SparkSession, tables_dir: str, tolerance: float = 0.001) -> DataFrame:
+    graph = load_graph(spark, tables_dir)
+    return graph.with_address(ranking.pagerank_dynamic(graph, tolerance)).select("id", "address", "rank")
+
+
+def pagerank_fixed_point(spark: SparkSession, tables_dir: str, relative_error: float = 1e-6) -> DataFrame:
+    graph = load_graph(spark, tables_dir)
+    ranks = ranking.pagerank_fixed_point(graph, relative_error)
+    return graph.with_address(ranks).select("id", "address", "rank")
+
+
+def top_ranked_static(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    graph = load_graph(spark, tables_dir)
+    return ranking.ranked(graph, ranking.pagerank_static(graph), k, highest=True)
+
+
+def top_ranked_dynamic(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    graph = load_graph(spark, tables_dir)
+    return ranking.ranked(graph, ranking.pagerank_dynamic(graph), k, highest=True)
+
+
+def bottom_ranked_static(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    graph = load_graph(spark, tables_dir)
+    return ranking.ranked(graph, ranking.pagerank_static(graph), k, highest=False)
+
+
+def bottom_ranked_dynamic(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    graph = load_graph(spark, tables_dir)
+    return ranking.ranked(graph, ranking.pagerank_dynamic(graph), k, highest=False)
+
+
+def rank_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    graph = load_graph(spark, tables_dir)
+    return ranking.rank_comparison(graph, ranking.pagerank_static(graph), ranking.pagerank_dynamic(graph))
+
+
+def component_rank_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    graph = load_graph(spark, tables_dir)
+    return ranking.component_rank_leaders(
+        graph, components.with_components(graph), ranking.pagerank_static(graph)
+    )
+
+
+def triangle_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return triangles.triangle_counts(load_graph(spark, tables_dir))
+
+
+def triangle_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return triangles.triangle_total(triangles.triangles(load_graph(spark, tables_dir)))
+
+
+def banded_triangle_counts(spark: SparkSession, tables_dir: str, bands: int = 5) -> DataFrame:
+    wallets = read_wallet_table(spark, tables_dir)
+    graph = build_graph(wallets, read_transfer_table(spark, tables_dir))
+    return triangles.banded_triangle_counts(triangles.triangles(graph), wallets, bands)
+
+
+def top_triangle_wallets(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    graph = load_graph(spark, tables_dir)
+    return triangles.top_triangle_wallets(graph, triangles.triangle_counts(graph), k)
+
+
+def label_propagation(spark: SparkSession, tables_dir: str, iterations: int = 7) -> DataFrame:
+    graph = load_graph(spark, tables_dir)
+    return communities.labelled_with_addresses(graph, communities.label_propagation(graph, iterations))
+
+
+def label_communities(spark: SparkSession, tables_dir: str, iterations: int = 7) -> DataFrame:
+    graph = load_graph(spark, tables_dir)
+    return communities.label_communities(graph, communities.label_propagation(graph, iterations))
+
+
+def shortest_paths_from(spark: SparkSession, tables_dir: str, source: int = 0) -> DataFrame:
+    return paths.shortest_paths_from(load_graph(spark, tables_dir), source)
+
+
+def shortest_path(spark: SparkSession, tables_dir: str, src_address: str | None = None,
+                  dst_address: str | None = None) -> DataFrame:
+    """Cheapest route between two addresses.
+
+    Without addresses, routes from the smallest listed id that sends to the
+    largest listed id, the pair a first look at a listing usually asks about.
+    """
+    graph = load_graph(spark, tables_dir)
+    if src_address is None or dst_address is None:
+        src_default, dst_default = report.default_route_ends(graph)
+        src_address = src_default if src_address is None else src_address
+        dst_address = dst_default if dst_address is None else dst_address
+    return paths.shortest_path(graph, src_address, dst_address)
+
+
+def route_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return paths.route_batch(load_graph(spark, tables_dir), read_route_requests(spark, tables_dir))
+
+
+def route_batch_hops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    graph = load_graph(spark, tables_dir)
+    return paths.route_batch_hops(graph, paths.route_batch(graph, read_route_requests(spark, tables_dir)))
+
+
+def all_pairs_route_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return paths.all_pairs_route_costs(load_graph(spark, tables_dir))
+
+
+def eccentricity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return paths.eccentricity(load_graph(spark, tables_dir))
+
+
+def diameter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return paths.diameter(load_graph(spark, tables_dir))
+
+
+# --- whole-graph summaries -----------------------------------------------------------
+
+def graph_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.graph_stats(load_graph(spark, tables_dir))
+
+
+def wallet_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.wallet_profile(load_graph(spark, tables_dir))
+
+
+# --- load step, report and sinks ---------------------------------------------------
+
+def load_graph_from_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or scratch_path(spark, "graph-load")
+    return load.load_graph_from_lines(
+        spark, read_wallet_lines(spark, tables_dir), read_transfer_lines(spark, tables_dir), out_dir
+    )
+
+
+def graph_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The seven-section report from the raw export lines; files land under ``out_dir``."""
+    out_dir = out_dir or scratch_path(spark, "graph-report")
+    return report.graph_report_from_lines(
+        spark, read_wallet_lines(spark, tables_dir), read_transfer_lines(spark, tables_dir), out_dir
+    )
+
+
+def write_report(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write the report once to ``path`` (which must not exist) and read it back in order."""
+    out_dir = scratch_path(spark, "report-run")
+    rows = report.graph_report_from_lines(
+        spark, read_wallet_lines(spark, tables_dir), read_transfer_lines(spark, tables_dir), out_dir
+    )
+    target = path or scratch_path(spark, "report")
+    text_files.write_report_text(rows, target)
+    return text_files.read_lines_in_order(spark, target).orderBy("position")
+
+
+def write_labels(spark: SparkSession, tables_dir: str, path: str | None = None, overwrite: bool = False) -> DataFrame:
+    """Write the label propagation result as headerless TSV and read it back."""
+    graph = load_graph(spark, tables_dir)
+    labels = communities.labelled_with_addresses(graph, communities.label_propagation(graph))
+    target = path or scratch_path(spark, "labels")
+    text_files.write_labels(labels, target, overwrite)
+    return text_files.read_tsv(
+        spark, target, [("id", "bigint"), ("address", "string"), ("label", "bigint"), ("label_address", "string")]
+    )
+
+
+def write_components(spark: SparkSession, tables_dir: str, path: str | None = None,
+                     overwrite: bool = False) -> DataFrame:
+    """Write every component's first and last addresses and read them back in order."""
+    graph = load_graph(spark, tables_dir)
+    summary = components.component_summary(components.with_components(graph))
+    target = path or scratch_path(spark, "components")
+    text_files.write_components(summary, target, overwrite)
+    back = text_files.read_lines_in_order(spark, target)
+    fields = F.split(F.col("line"), "\t", -1)
+    first, last = F.get(fields, 0), F.get(fields, 1)
+    return back.select(
+        "position",
+        F.when(first != F.lit(""), first).alias("first_address"),
+        F.when(last != F.lit(""), last).alias("last_address"),
+    )

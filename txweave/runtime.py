@@ -59,7 +59,7 @@ class RoundKeeper:
     convergence count) right after ``keep``.
     """
 
-    def __init__(self, spark: SparkSession, checkpoint_every: int = 4):
+    def __init__(self, spark: SparkSession, checkpoint_every: int = 1):
         self.spark = spark
         self.checkpoint_every = max(1, checkpoint_every)
         self.rounds = 0
@@ -68,11 +68,10 @@ class RoundKeeper:
 
     def keep(self, df: DataFrame) -> DataFrame:
         self.rounds += 1
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
         if self.rounds % self.checkpoint_every == 0:
-            cut = df.checkpoint(eager=True)
-            df.unpersist()
-            df = cut
+            df = df.checkpoint(eager=True)
+        else:
+            df = df.persist(StorageLevel.MEMORY_AND_DISK)
         self._held.append(df)
         # The state before the previous one is no longer read: the previous
         # state was materialised by the caller's action after its own keep().
