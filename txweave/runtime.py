@@ -16,6 +16,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Rounds between reliable checkpoints. A round reads the previous state twice
+# (to pick the changed rows and to merge), so an uncut plan doubles per round.
+# Cutting every round keeps the plan one round deep; measured, it is also no
+# slower than caching the rounds in between.
+CHECKPOINT_EVERY = 1
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -59,7 +64,7 @@ class RoundKeeper:
     convergence count) right after ``keep``.
     """
 
-    def __init__(self, spark: SparkSession, checkpoint_every: int = 1):
+    def __init__(self, spark: SparkSession, checkpoint_every: int = CHECKPOINT_EVERY):
         self.spark = spark
         self.checkpoint_every = max(1, checkpoint_every)
         self.rounds = 0
