@@ -15,7 +15,7 @@ def plan_text(df):
 
 def test_range_filter_reaches_the_scan(spark, data_dir):
     plan = plan_text(jobs.id_range_subgraph(spark, f"{data_dir}/sf0.001", 5, 50))
-    assert "PushedFilters" in plan and "GreaterThanOrEqual(src,5)" in plan and "LessThanOrEqual(dst,50)" in plan
+    assert "PushedFilters" in plan and "GreaterThanOrEqual(src,5)" in plan and "LessThanOrEqual(src,50)" in plan
 
 
 def test_sent_totals_reads_only_needed_columns(spark, data_dir):
