@@ -7,6 +7,7 @@ import pytest
 
 from tests import models
 from txweave.operators import flows, validation
+from txweave.operators import graph as graph_mod
 from txweave.plans import jobs
 
 SQL_CHECKS = {
@@ -30,6 +31,7 @@ SQL_CHECKS = {
     "missing_wallets": (jobs.missing_wallets, validation.MISSING_WALLETS_SQL, ["id"]),
     "duplicate_tx_hashes": (jobs.duplicate_tx_hashes, validation.DUPLICATE_TX_HASHES_SQL, ["tx_hash"]),
     "parallel_edges": (jobs.parallel_edges, validation.PARALLEL_EDGES_SQL, ["src", "dst"]),
+    "find_wallets": (jobs.find_wallets, graph_mod.FIND_WALLETS_SQL, ["request_id"]),
 }
 
 

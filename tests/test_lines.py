@@ -108,3 +108,11 @@ def test_normalize_whitespace_laws(spark, wallet_lines, transfer_lines):
 def test_no_python_udf_in_parsing(transfer_lines):
     plan = export_lines.classify_transfer_lines(transfer_lines)._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_wallet_malformed_modes(wallet_lines):
+    sentinel = export_lines.parse_wallet_lines(wallet_lines, on_malformed="sentinel").collect()
+    assert len(sentinel) == len(WALLET_LINES)
+    assert sum(r["address"] == "NotKnownValue" for r in sentinel) == 9
+    with pytest.raises(ValueError, match="w/a.tsv:1"):
+        export_lines.parse_wallet_lines(wallet_lines, on_malformed="fail")

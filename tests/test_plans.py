@@ -4,7 +4,7 @@ import pytest
 
 from tests.graphs import make_graph
 from txweave.operators import communities, components, flows, ranking
-from txweave.operators.graph import build_graph
+from txweave.operators.graph import build_graph, find_wallet_ids
 from txweave.operators.joins import JoinPolicy
 from txweave.plans import jobs
 
@@ -63,3 +63,15 @@ def test_salting_splits_the_hot_wallet(spark):
     salted = _salted_twin(graph)
     hot = {r["_hot_key"]: r["_salts"] for r in salted.hot_keys("out").collect()}
     assert hot == {0: 15}
+
+
+def test_salted_address_lookup_matches_broadcast(spark):
+    # Made-up requests: most of them ask for the same hub address.
+    graph, _, _ = make_graph(spark, [(i, f"w{i}") for i in range(6)], [(0, i, 1.0, 0.1) for i in range(1, 6)])
+    requests = spark.createDataFrame(
+        [(n, "w0", f"w{n % 6}") for n in range(20)] + [(99, None, "nope")],
+        "request_id bigint, src_address string, dst_address string",
+    )
+    plain = sorted(map(tuple, find_wallet_ids(graph, requests).collect()))
+    salted = sorted(map(tuple, find_wallet_ids(_salted_twin(graph), requests).collect()))
+    assert plain == salted and len(plain) == 21

@@ -142,20 +142,27 @@ def resolve_transfer_addresses(graph: TransactionGraph) -> DataFrame:
 def find_wallet_ids(graph: TransactionGraph, requests: DataFrame) -> DataFrame:
     """Resolve both addresses of each request to the smallest id holding it exactly.
 
-    Matching is exact: case, white space and line breaks are significant.
+    Matching is exact: case, white space and line breaks are significant. Many
+    requests name the same popular wallet, so the address lookup is salted on
+    addresses that more requests than the hot threshold ask for.
     """
     by_address = (
         graph.vertices.filter(F.col("address").isNotNull())
         .groupBy("address")
         .agg(F.min("id").alias("id"))
     )
-    src = by_address.select(F.col("address").alias("src_address"), F.col("id").alias("src_id"))
-    dst = by_address.select(F.col("address").alias("dst_address"), F.col("id").alias("dst_id"))
-    return (
-        requests.join(src, "src_address", "left")
-        .join(dst, "dst_address", "left")
-        .select("request_id", "src_id", "dst_id")
-    )
+    n = graph.vertex_count()
+    resolved = requests.select("request_id", "src_address", "dst_address")
+    for end in ("src", "dst"):
+        key = f"{end}_address"
+        lookup = by_address.select(F.col("address").alias(key), F.col("id").alias(f"{end}_id"))
+        hot = None
+        if n > graph.policy.broadcast_rows:
+            counts = resolved.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+            hot = graph.policy.hot_keys(counts.filter(F.col(key).isNotNull()), key, "n")
+        resolved = lookup_join(resolved, lookup, key, key, how="left", small_rows=n, hot_keys=hot,
+                               policy=graph.policy)
+    return resolved.select("request_id", "src_id", "dst_id")
 
 
 def address_to_id(graph: TransactionGraph, address: str) -> int:
@@ -179,3 +186,18 @@ def induced_edges(graph: TransactionGraph, kept_ids: DataFrame) -> DataFrame:
         .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi")
         .select(*graph.edges.columns)
     )
+
+
+# DuckDB statement stating what find_wallet_ids returns, used by the tests.
+FIND_WALLETS_SQL = """
+WITH v AS (
+  SELECT id, min(address) AS address FROM (
+    SELECT id, address FROM wallets
+    UNION ALL SELECT src, NULL FROM transfers
+    UNION ALL SELECT dst, NULL FROM transfers) GROUP BY id),
+a AS (SELECT address, min(id) AS id FROM v WHERE address IS NOT NULL GROUP BY address)
+SELECT r.request_id, s.id AS src_id, d.id AS dst_id
+FROM route_requests r
+LEFT JOIN a s ON s.address = r.src_address
+LEFT JOIN a d ON d.address = r.dst_address
+"""

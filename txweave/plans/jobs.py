@@ -349,12 +349,11 @@ def graph_report(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 
 def write_report(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Write the report once to ``path`` (which must not exist) and read it back in order."""
-    out_dir = scratch_path(spark, "report-run")
-    rows = report.graph_report_from_lines(
-        spark, read_wallet_lines(spark, tables_dir), read_transfer_lines(spark, tables_dir), out_dir
-    )
     target = path or scratch_path(spark, "report")
-    text_files.write_report_text(rows, target)
+    report.graph_report_from_lines(
+        spark, read_wallet_lines(spark, tables_dir), read_transfer_lines(spark, tables_dir),
+        scratch_path(spark, "report-run"), report_path=target,
+    )
     return text_files.read_lines_in_order(spark, target).orderBy("position")
 
 

@@ -226,12 +226,14 @@ def analytics_report(graph: TransactionGraph, wallet_rows: DataFrame, labels_pat
 
 
 def graph_report_from_lines(spark: SparkSession, wallet_lines: DataFrame, transfer_lines: DataFrame,
-                            out_dir: str, settings: ReportSettings = ReportSettings()) -> DataFrame:
+                            out_dir: str, settings: ReportSettings = ReportSettings(),
+                            report_path: str | None = None) -> DataFrame:
     """The whole batch job from raw export lines.
 
     Cleans and parses both line tables (malformed lines are written aside),
-    builds the graph, writes ``labels/``, ``components/`` and ``report/``
-    under ``out_dir`` and returns the report rows.
+    builds the graph, writes ``labels/`` and ``components/`` under ``out_dir``
+    and the report once to ``report_path`` (default ``out_dir/report``), a
+    path that must not exist yet, and returns the report rows.
     """
     cleaned_wallets = export_lines.normalize_lines(wallet_lines)
     cleaned_transfers = export_lines.normalize_lines(transfer_lines)
@@ -251,7 +253,7 @@ def graph_report_from_lines(spark: SparkSession, wallet_lines: DataFrame, transf
     report = analytics_report(
         graph, wallets, f"{out_dir}/labels", f"{out_dir}/components", settings
     ).persist(StorageLevel.MEMORY_AND_DISK)
-    text_files.write_report_text(report, f"{out_dir}/report")
+    text_files.write_report_text(report, report_path or f"{out_dir}/report")
     return report
 
 
