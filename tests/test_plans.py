@@ -3,7 +3,7 @@
 import pytest
 
 from tests.graphs import make_graph
-from txweave.operators import communities, components, flows, ranking
+from txweave.operators import communities, components, flows, paths, ranking
 from txweave.operators.graph import build_graph, find_wallet_ids
 from txweave.operators.joins import JoinPolicy
 from txweave.plans import jobs
@@ -75,3 +75,17 @@ def test_salted_address_lookup_matches_broadcast(spark):
     plain = sorted(map(tuple, find_wallet_ids(graph, requests).collect()))
     salted = sorted(map(tuple, find_wallet_ids(_salted_twin(graph), requests).collect()))
     assert plain == salted and len(plain) == 21
+
+
+def test_salted_routes_give_the_same_answers(spark):
+    # A made-up hub with many outgoing pairs, plus a chain through it.
+    edges = [(0, i, 1.0, 0.01 * i) for i in range(1, 12)] + [(i, i + 1, 1.0, 0.005) for i in range(1, 11)]
+    edges += [(5, 0, 1.0, 0.2), (11, 12, 1.0, 0.3), (12, 12, 1.0, 0.0)]
+    graph, _, _ = make_graph(spark, [(i, f"w{i}") for i in range(13)], edges)
+    salted = _salted_twin(graph)
+    plain_rows = sorted(map(tuple, paths.all_pairs_route_costs(graph).collect()))
+    salted_rows = sorted(map(tuple, paths.all_pairs_route_costs(salted).collect()))
+    assert plain_rows == salted_rows and len(plain_rows) > 50
+    a = sorted(map(tuple, paths.shortest_paths_from(graph, 5).collect()))
+    b = sorted(map(tuple, paths.shortest_paths_from(salted, 5).collect()))
+    assert a == b
