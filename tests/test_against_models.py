@@ -32,6 +32,7 @@ SQL_CHECKS = {
     "duplicate_tx_hashes": (jobs.duplicate_tx_hashes, validation.DUPLICATE_TX_HASHES_SQL, ["tx_hash"]),
     "parallel_edges": (jobs.parallel_edges, validation.PARALLEL_EDGES_SQL, ["src", "dst"]),
     "find_wallets": (jobs.find_wallets, graph_mod.FIND_WALLETS_SQL, ["request_id"]),
+    "hub_exposure": (jobs.hub_exposure, flows.HUB_EXPOSURE_SQL, ["id"]),
 }
 
 

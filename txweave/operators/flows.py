@@ -278,3 +278,73 @@ r AS (SELECT *, row_number() OVER (ORDER BY degree DESC, id) AS position FROM s)
 SELECT position::INTEGER AS position, r.id, v.address, r.degree, r.in_degree, r.out_degree
 FROM r JOIN v USING (id) WHERE position <= 10 ORDER BY position
 """
+
+
+def hub_exposure(graph: TransactionGraph, hubs: int = 16) -> DataFrame:
+    """How much of each wallet's flow goes through the best-connected wallets.
+
+    Hubs are the ``hubs`` wallets with the most edges (ties to the smallest
+    id), the exchange-like wallets most transfers touch. One row per wallet
+    with an edge: value sent and received, the part of each that went to or
+    came from a hub (a hub's transfers to itself count), and those parts as
+    shares, NULL when nothing was sent or received. The hub list is a bounded
+    top-k, so it is broadcast.
+    """
+    counts = graph.endpoint_counts().select("id", (F.col("in_edges") + F.col("out_edges")).alias("degree"))
+    top = counts.orderBy(F.col("degree").desc(), F.col("id").asc()).limit(hubs).select(
+        F.col("id").alias("hub"), F.lit(True).alias("is_hub")
+    )
+    hub_list = F.broadcast(top)
+    sent = (
+        graph.edges.join(hub_list, F.col("dst") == F.col("hub"), "left")
+        .groupBy(F.col("src").alias("id"))
+        .agg(
+            F.sum("value").alias("sent"),
+            F.sum(F.when(F.col("is_hub"), F.col("value")).otherwise(F.lit(0.0))).alias("sent_to_hubs"),
+        )
+    )
+    received = (
+        graph.edges.join(hub_list, F.col("src") == F.col("hub"), "left")
+        .groupBy(F.col("dst").alias("id"))
+        .agg(
+            F.sum("value").alias("received"),
+            F.sum(F.when(F.col("is_hub"), F.col("value")).otherwise(F.lit(0.0))).alias("received_from_hubs"),
+        )
+    )
+    rows = sent.join(received, "id", "full_outer").join(
+        top.select(F.col("hub").alias("id"), "is_hub"), "id", "left"
+    )
+    rows = graph.with_address(rows)
+    return rows.select(
+        "id",
+        "address",
+        F.coalesce("is_hub", F.lit(False)).alias("is_hub"),
+        F.coalesce("sent", F.lit(0.0)).alias("sent"),
+        F.coalesce("sent_to_hubs", F.lit(0.0)).alias("sent_to_hubs"),
+        F.coalesce("received", F.lit(0.0)).alias("received"),
+        F.coalesce("received_from_hubs", F.lit(0.0)).alias("received_from_hubs"),
+        F.when(F.col("sent") > 0, F.col("sent_to_hubs") / F.col("sent")).alias("hub_share_sent"),
+        F.when(F.col("received") > 0, F.col("received_from_hubs") / F.col("received")).alias("hub_share_received"),
+    )
+
+
+HUB_EXPOSURE_SQL = f"""
+WITH v AS ({GRAPH_VERTICES_SQL}),
+e AS (SELECT src AS id FROM transfers UNION ALL SELECT dst FROM transfers),
+d AS (SELECT id, count(*) AS degree FROM e GROUP BY id),
+h AS (SELECT id AS hub FROM d ORDER BY degree DESC, id LIMIT 16),
+s AS (SELECT src AS id, sum(value) AS sent,
+             sum(CASE WHEN dst IN (SELECT hub FROM h) THEN value ELSE 0.0 END) AS sent_to_hubs
+      FROM transfers GROUP BY src),
+r AS (SELECT dst AS id, sum(value) AS received,
+             sum(CASE WHEN src IN (SELECT hub FROM h) THEN value ELSE 0.0 END) AS received_from_hubs
+      FROM transfers GROUP BY dst),
+j AS (SELECT coalesce(s.id, r.id) AS id, s.sent, s.sent_to_hubs, r.received, r.received_from_hubs
+      FROM s FULL OUTER JOIN r ON s.id = r.id)
+SELECT j.id, v.address, j.id IN (SELECT hub FROM h) AS is_hub,
+       coalesce(j.sent, 0.0) AS sent, coalesce(j.sent_to_hubs, 0.0) AS sent_to_hubs,
+       coalesce(j.received, 0.0) AS received, coalesce(j.received_from_hubs, 0.0) AS received_from_hubs,
+       CASE WHEN j.sent > 0 THEN j.sent_to_hubs / j.sent END AS hub_share_sent,
+       CASE WHEN j.received > 0 THEN j.received_from_hubs / j.received END AS hub_share_received
+FROM j JOIN v ON v.id = j.id
+"""

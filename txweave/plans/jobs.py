@@ -383,3 +383,8 @@ def write_components(spark: SparkSession, tables_dir: str, path: str | None = No
         F.when(first != F.lit(""), first).alias("first_address"),
         F.when(last != F.lit(""), last).alias("last_address"),
     )
+
+
+def hub_exposure(spark: SparkSession, tables_dir: str, hubs: int = 16) -> DataFrame:
+    """Each wallet's sent and received value split by whether a hub is on the other end."""
+    return flows.hub_exposure(load_graph(spark, tables_dir), hubs)

@@ -84,6 +84,17 @@ class RoundKeeper:
             self._held.pop(0).unpersist()
         return df
 
+    def finish(self, df: DataFrame) -> DataFrame:
+        """Return the final state cut from its lineage and release every cached round.
+
+        The result is a reliable checkpoint, so it stays valid after the
+        caches it was computed from are dropped.
+        """
+        if df.storageLevel.useMemory or df.storageLevel.useDisk:
+            df = df.checkpoint(eager=True)
+        self.close()
+        return df
+
     def close(self) -> None:
         while self._held:
             self._held.pop().unpersist()
