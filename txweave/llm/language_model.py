@@ -121,14 +121,14 @@ def read_tokens(batch: list[bytes], seen: SeenWords) -> Tokens:
     keys = np.stack([last, last * np.uint64(3) + second * np.uint64(7_919), second + np.uint64(1 << 40), third + np.uint64(1 << 41)])
     mixed = keys * np.uint64(0x9E3779B97F4A7C15)
     buckets = ((mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(50)
-    # Row 0 is a feature of every token; it learns how common the classes are.
-    features = np.concatenate([np.zeros((1, len(at)), np.int64), np.maximum(buckets.astype(np.int64), 1)])
+    # Row 0 of the weights belongs to every token; it learns how common the classes are.
+    features = np.maximum(buckets.astype(np.int64), 1)
     return Tokens(np.array(ends), number[at], np.frombuffer(seen.classes, np.int32)[number[at]], features)
 
 
 def class_logs(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     """Natural log-probabilities of all classes, a row a token."""
-    logits = weights[features[0]]
+    logits = weights[features[0]] + weights[0]
     for rows in features[1:]:
         logits += weights[rows]
     logits -= logits.max(axis=1, keepdims=True)
@@ -140,6 +140,9 @@ def learn(weights: np.ndarray, squares: np.ndarray, features: np.ndarray, classe
     """One gradient step in place, each row of weights at its own pace."""
     slope = np.exp(class_logs(weights, features))
     slope[np.arange(len(classes)), classes] -= 1
+    whole = slope.sum(axis=0)
+    squares[0] += whole @ whole
+    weights[0] -= RATE * whole / np.sqrt(squares[0] + 1)
     for rows in features:
         order = np.argsort(rows, kind="stable")
         starts = np.flatnonzero(np.diff(rows[order], prepend=-1))
@@ -238,14 +241,15 @@ def _text_scores(batches, model: LanguageModel) -> Iterator[pa.RecordBatch]:
         inside = np.where(head & (read.classes >= OWN_CLASSES), logs, 0) - size_logs[read.classes]
         starts = read.ends[:-1]
         text = np.repeat(np.arange(len(rows)), np.diff(read.ends))
-        rare, times = np.unique(np.stack([text[~head], read.numbers[~head]]), axis=1, return_counts=True)
+        rare, times = np.unique(text[~head] << 40 | read.numbers[~head], return_counts=True)
+        of, number = rare >> 40, rare & (1 << 40) - 1
         n, none = len(rows), np.zeros(len(times))
         sums = [np.diff(read.ends), np.add.reduceat(head.astype(np.int64), starts),
                 np.add.reduceat(np.where(head, logs, 0), starts), np.add.reduceat(by_class + inside, starts)]
         # A text's own row matches no word: its key is only there to spread the rows.
-        keys = np.concatenate([rows * np.int64(0x9E3779B97F4A7C1) + 1, np.frombuffer(seen.keys, np.int64)[rare[1]]])
+        keys = np.concatenate([rows * np.int64(0x9E3779B97F4A7C1) + 1, np.frombuffer(seen.keys, np.int64)[number]])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([rows, rows[rare[0]]])), pa.concat_arrays([ids, pa.nulls(len(times), ids.type)]),
+            [pa.array(np.concatenate([rows, rows[of]])), pa.concat_arrays([ids, pa.nulls(len(times), ids.type)]),
              pa.array(keys), pa.array(np.concatenate([np.zeros(n, np.int64), times])),
              *[pa.array(np.concatenate([s, none.astype(s.dtype)])) for s in sums]],
             ["row", "doc_id", "word", "times", "n_tokens", "n_known", "base", "model"])
