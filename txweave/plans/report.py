@@ -51,12 +51,16 @@ def _text(c: Column) -> Column:
     return c.cast("string")
 
 
-def _section(no: int, lines: DataFrame) -> DataFrame:
-    """Title line, the section's lines (``line_no, line``) and three blank lines."""
+# Closing blank lines are numbered from here, after any line that a section can hold.
+TAIL_LINE = 2**31 - 16
+
+
+def _section(no: int, lines: DataFrame, blanks: int = 4) -> DataFrame:
+    """Title line, the section's lines (``line_no, line``) and the blank lines that close it."""
     spark = lines.sparkSession
     title = SECTION_TITLES[no - 1]
     head = spark.range(1).select(F.lit(0).alias("line_no"), F.lit(f"####### {title} #######").alias("line"))
-    tail = spark.range(3).select((F.lit(10_000) + F.col("id")).cast("int").alias("line_no"), F.lit("").alias("line"))
+    tail = spark.range(blanks).select((F.lit(TAIL_LINE) + F.col("id")).cast("int").alias("line_no"), F.lit("").alias("line"))
     body = lines.select(F.col("line_no").cast("int").alias("line_no"), "line")
     return head.unionByName(body).unionByName(tail).select(
         F.lit(no).alias("section_no"), "line_no", F.lit(title).alias("section"), "line"
@@ -97,7 +101,9 @@ def shortest_path_lines(graph: TransactionGraph, src_address: str, dst_address:
         F.lit(1).alias("line_no"),
         F.lit(f"Vertices {src_address} and {dst_address} are not connected to each other").alias("line"),
     )
-    return summary.unionByName(header).unionByName(hops).unionByName(apart)
+    # A route is followed by one more blank line than the notice that there is none.
+    spacer = header.select(F.lit(TAIL_LINE - 1).alias("line_no"), F.lit("").alias("line"))
+    return summary.unionByName(header).unionByName(hops).unionByName(spacer).unionByName(apart)
 
 
 def label_lines(labels: DataFrame, labels_path: str) -> DataFrame:
@@ -210,7 +216,7 @@ def analytics_report(graph: TransactionGraph, wallet_rows: DataFrame, labels_pat
 
     sections = [
         _section(1, diameter_lines(graph)),
-        _section(2, shortest_path_lines(graph, src_address, dst_address)),
+        _section(2, shortest_path_lines(graph, src_address, dst_address), blanks=3),
         _section(3, label_lines(labels, labels_path)),
         _section(4, extremes_lines(graph)),
         _section(5, pagerank_lines(graph, settings)),
@@ -221,7 +227,7 @@ def analytics_report(graph: TransactionGraph, wallet_rows: DataFrame, labels_pat
     for s in sections[1:]:
         report = report.unionByName(s)
     # The last section carries no trailing separator.
-    report = report.filter(~((F.col("section_no") == 7) & (F.col("line_no") >= 10_000)))
+    report = report.filter(~((F.col("section_no") == 7) & (F.col("line_no") >= TAIL_LINE)))
     return report.orderBy("section_no", "line_no")
 
 
