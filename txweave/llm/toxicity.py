@@ -100,9 +100,9 @@ def fit_terms(features: list[np.ndarray], toxic: np.ndarray, class_weight: tuple
     if not 0 < toxic.sum() < len(toxic):
         return none
     terms, column = np.unique(np.concatenate(features), return_inverse=True)
-    row = np.repeat(np.arange(len(features)), [len(f) for f in features])
+    row = np.repeat(np.arange(len(features), dtype=np.int32), [len(f) for f in features])
     used = np.bincount(column, minlength=len(terms))
-    bad = np.bincount(column, weights=toxic[row], minlength=len(terms))
+    bad = np.bincount(column[(toxic == 1)[row]], minlength=len(terms))
     n, n_bad = len(toxic), toxic.sum()
     gap = bad / n_bad - (used - bad) / (n - n_bad)
     rate = np.minimum(used / n, 1 - 1 / (2 * n))
