@@ -28,7 +28,7 @@ def test_banded_triangles(spark):
     edges = [(0, 1), (1, 2), (0, 2), (3, 4), (4, 5), (3, 5), (2, 3), (2, 4)]
     graph, w, _ = make_graph(spark, [(i, f"w{i}") for i in range(15)], [(s, d, 1.0, 0.1) for s, d in edges])
     found = triangles.triangles(graph)
-    bands = [r["vertex_triangle_sum"] for r in triangles.banded_triangle_counts(found, w).collect()]
+    bands = [r["vertex_triangle_sum"] for r in triangles.banded_triangle_counts(graph).collect()]
     assert bands == [3, 3, 0, 0, 0]
     assert triangles.triangle_total(found).collect()[0]["triangles"] == 3
 

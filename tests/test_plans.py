@@ -1,11 +1,12 @@
 """Plan shape: pushdown, pruning, no Python UDFs, and the salted join path."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.graphs import make_graph
 from txweave.operators import communities, components, flows, paths, ranking
 from txweave.operators.graph import build_graph, find_wallet_ids
-from txweave.operators.joins import JoinPolicy
+from txweave.operators.joins import JoinPolicy, count_hot_keys
 from txweave.plans import jobs
 
 
@@ -30,6 +31,44 @@ def test_no_python_udf(spark, data_dir, name):
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
+def own_nodes(df):
+    """The plan's nodes as lines, without the plans behind its cached tables."""
+    lines, cached = [], None
+    for line in plan_text(df).splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if cached is None or depth <= cached:
+            cached = depth if "InMemoryRelation" in line else None
+            lines.append(line)
+    return lines
+
+
+def on_a_large_cluster(spark, tables):
+    """The graph of some tables under a policy by which no wallet table is small enough to broadcast."""
+    graph = jobs.load_graph(spark, tables)
+    graph.policy = JoinPolicy(broadcast_rows=0, hot_rows=50)
+    return graph
+
+
+def test_a_winner_costs_one_scan_of_the_transfers(spark, data_dir):
+    graph = on_a_large_cluster(spark, f"{data_dir}/sf0.001")
+    for best in (flows.most_spent(graph), flows.top_senders(graph), flows.sent_totals(graph)):
+        assert sum("transfers.parquet" in line for line in own_nodes(best)) == 1
+
+
+def test_a_rank_round_moves_ranks_only(spark, data_dir):
+    flow = ranking.RankFlow(on_a_large_cluster(spark, f"{data_dir}/sf0.001"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        lines = own_nodes(flow.incoming(flow.vertices.withColumn("rank", F.lit(1.0)), "rank"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert not any("transfers.parquet" in line for line in lines)
+    join = next(i for i, line in enumerate(lines) if "SortMergeJoin" in line)
+    pairs = next(i for i, line in enumerate(lines) if "InMemoryTableScan" in line)
+    assert join < pairs and not any("Exchange" in line for line in lines[join:pairs])
+
+
 def _salted_twin(graph):
     return build_graph(graph.vertices.select("id", "address"), graph.edges, JoinPolicy(broadcast_rows=0, hot_rows=2))
 
@@ -60,8 +99,7 @@ def test_salted_joins_give_the_same_answers(spark):
 def test_salting_splits_the_hot_wallet(spark):
     edges = [(0, i, 1.0, 0.01) for i in range(1, 30)]
     graph, _, _ = make_graph(spark, [(i, f"w{i}") for i in range(30)], edges)
-    salted = _salted_twin(graph)
-    hot = {r["_hot_key"]: r["_salts"] for r in salted.hot_keys("out").collect()}
+    hot = {r["_hot_key"]: r["_salts"] for r in count_hot_keys(graph.edges, "src", JoinPolicy(hot_rows=2)).collect()}
     assert hot == {0: 15}
 
 

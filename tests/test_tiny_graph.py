@@ -79,7 +79,7 @@ def test_triangles(tiny):
     graph, w = tiny
     found = triangles.triangles(graph)
     assert triangles.triangle_total(found).collect()[0].asDict() == {"triangles": 1, "vertex_triangle_sum": 3}
-    banded = triangles.banded_triangle_counts(found, w).collect()
+    banded = triangles.banded_triangle_counts(graph).collect()
     assert [r["vertex_triangle_sum"] for r in banded] == [0, 0, 0, 0, 0]
     per = {r["address"]: r["triangles"] for r in triangles.triangle_counts(graph, found).collect()}
     assert per == {"A": 1, "C": 1, "D": 1, "B": 0, "E": 0, "F": 0, "J": 0, "I": 0}

@@ -19,16 +19,18 @@ from txweave.operators.joins import JoinPolicy, lookup_join
 
 @dataclass
 class TransactionGraph:
-    """A directed property multigraph held as two DataFrames.
+    """A directed property multigraph held as DataFrames.
 
     ``vertices``: ``id bigint, address string, listed boolean``, one row per id.
     ``edges``: ``src, dst, value, fee, tx_hash, asset``, one row per transfer.
+    ``listing``: ``id, address`` as listed, repeated and conflicting rows included.
     """
 
     vertices: DataFrame
     edges: DataFrame
+    listing: DataFrame
     policy: JoinPolicy = field(default_factory=JoinPolicy)
-    _vertex_count: int | None = None
+    _listing_rows: int | None = None
     _endpoint_counts: DataFrame | None = None
 
     @property
@@ -36,16 +38,24 @@ class TransactionGraph:
         return self.edges.sparkSession
 
     def persist(self) -> "TransactionGraph":
-        """Cache both tables for jobs that run several analyses on one graph."""
+        """Cache the tables for jobs that run several analyses on one graph."""
         self.vertices = self.vertices.persist(StorageLevel.MEMORY_AND_DISK)
         self.edges = self.edges.persist(StorageLevel.MEMORY_AND_DISK)
+        self.listing = self.listing.persist(StorageLevel.MEMORY_AND_DISK)
         return self
 
-    def vertex_count(self) -> int:
-        """Number of vertices; computed once, it sizes broadcast decisions."""
-        if self._vertex_count is None:
-            self._vertex_count = self.vertices.count()
-        return self._vertex_count
+    def addresses(self) -> DataFrame:
+        """``id, address``: the smallest non-null listed address per listed id.
+
+        Only the listing is read: a wallet that it lacks has no address.
+        """
+        return self.listing.groupBy("id").agg(F.min("address").alias("address"))
+
+    def listing_rows(self) -> int:
+        """Rows of the wallet listing, which bound the addresses; counted once."""
+        if self._listing_rows is None:
+            self._listing_rows = self.listing.count()
+        return self._listing_rows
 
     def endpoint_counts(self) -> DataFrame:
         """``id, out_edges, in_edges`` for every vertex with at least one edge.
@@ -68,26 +78,16 @@ class TransactionGraph:
             )
         return self._endpoint_counts
 
-    def hot_keys(self, direction: str = "out") -> DataFrame:
-        """Wallets with more edge rows than the policy's hot threshold."""
-        counts = self.endpoint_counts().withColumn(
-            "n", F.col("out_edges") if direction == "out" else F.col("in_edges")
-        )
-        if direction == "both":
-            counts = counts.withColumn("n", F.col("out_edges") + F.col("in_edges"))
-        return self.policy.hot_keys(counts, "id", "n")
-
-    def per_vertex_join(self, rows: DataFrame, key: str, values: DataFrame, how: str = "left",
-                        direction: str = "both") -> DataFrame:
-        """Attach a one-row-per-vertex table ``values`` (keyed by ``id``) to rows keyed by ``key``."""
-        n = self.vertex_count()
-        hot = None if n <= self.policy.broadcast_rows else self.hot_keys(direction)
-        return lookup_join(rows, values, key, "id", how=how, small_rows=n, hot_keys=hot, policy=self.policy)
+    def with_address(self, rows: DataFrame, key: str = "id", name: str = "address", repeated: bool = False) -> DataFrame:
+        """Add the address of the wallet ``rows[key]`` as column ``name``.
 
-    def with_address(self, rows: DataFrame, key: str = "id", name: str = "address") -> DataFrame:
-        """Add the vertex address of ``rows[key]`` as column ``name``."""
-        addresses = self.vertices.select("id", F.col("address").alias(name))
-        return self.per_vertex_join(rows, key, addresses)
+        ``repeated``: many rows may name one wallet, as transfers do. Totals and
+        top lists hold a wallet once and need no guard against hot keys.
+        """
+        addresses = self.addresses().select(F.col("id").alias("_wallet"), F.col("address").alias(name))
+        if repeated:
+            return lookup_join(rows, addresses, key, "_wallet", small_rows=self.listing_rows(), policy=self.policy)
+        return rows.join(addresses, F.col(key) == F.col("_wallet"), "left").drop("_wallet")
 
 
 def vertex_table(wallets: DataFrame, transfers: DataFrame) -> DataFrame:
@@ -121,22 +121,14 @@ def build_graph(wallets: DataFrame, transfers: DataFrame, policy: JoinPolicy | N
         F.col("tx_hash").cast("string").alias("tx_hash"),
         F.col("asset").cast("string").alias("asset"),
     )
-    return TransactionGraph(vertex_table(wallets, edges), edges, policy or JoinPolicy())
-
-
-def wallet_addresses(wallets: DataFrame) -> DataFrame:
-    """``id, address``: the smallest non-null listed address per listed id."""
-    return wallets.groupBy("id").agg(F.min("address").alias("address"))
+    listing = wallets.select(F.col("id").cast("bigint").alias("id"), "address")
+    return TransactionGraph(vertex_table(wallets, edges), edges, listing, policy or JoinPolicy())
 
 
 def resolve_transfer_addresses(graph: TransactionGraph) -> DataFrame:
     """Every transfer row with the addresses of both ends."""
-    with_src = graph.per_vertex_join(
-        graph.edges, "src", graph.vertices.select("id", F.col("address").alias("src_address")), direction="out"
-    )
-    return graph.per_vertex_join(
-        with_src, "dst", graph.vertices.select("id", F.col("address").alias("dst_address")), direction="in"
-    )
+    with_src = graph.with_address(graph.edges, "src", "src_address", repeated=True)
+    return graph.with_address(with_src, "dst", "dst_address", repeated=True)
 
 
 def find_wallet_ids(graph: TransactionGraph, requests: DataFrame) -> DataFrame:
@@ -147,47 +139,23 @@ def find_wallet_ids(graph: TransactionGraph, requests: DataFrame) -> DataFrame:
     addresses that more requests than the hot threshold ask for.
     """
     by_address = (
-        graph.vertices.filter(F.col("address").isNotNull())
+        graph.addresses().filter(F.col("address").isNotNull())
         .groupBy("address")
         .agg(F.min("id").alias("id"))
     )
-    n = graph.vertex_count()
     resolved = requests.select("request_id", "src_address", "dst_address")
     for end in ("src", "dst"):
         key = f"{end}_address"
-        lookup = by_address.select(F.col("address").alias(key), F.col("id").alias(f"{end}_id"))
-        hot = None
-        if n > graph.policy.broadcast_rows:
-            counts = resolved.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-            hot = graph.policy.hot_keys(counts.filter(F.col(key).isNotNull()), key, "n")
-        resolved = lookup_join(resolved, lookup, key, key, how="left", small_rows=n, hot_keys=hot,
-                               policy=graph.policy)
+        lookup = by_address.select(F.col("address").alias("_address"), F.col("id").alias(f"{end}_id"))
+        resolved = lookup_join(resolved, lookup, key, "_address", small_rows=graph.listing_rows(), policy=graph.policy)
     return resolved.select("request_id", "src_id", "dst_id")
 
 
-def address_to_id(graph: TransactionGraph, address: str) -> int:
-    """The smallest vertex id whose address equals ``address`` exactly."""
-    row = graph.vertices.filter(F.col("address") == F.lit(address)).agg(F.min("id").alias("id")).collect()[0]
-    if row["id"] is None:
-        raise ValueError(f"no wallet has the address {address!r}")
-    return int(row["id"])
-
-
 def id_range_subgraph(graph: TransactionGraph, lo: int, hi: int) -> DataFrame:
     """Transfers whose two ends both lie in ``[lo, hi]``; pushed into the scan."""
     return graph.edges.filter(F.col("src").between(lo, hi) & F.col("dst").between(lo, hi))
 
 
-def induced_edges(graph: TransactionGraph, kept_ids: DataFrame) -> DataFrame:
-    """Transfers whose two ends are both in ``kept_ids`` (column ``id``)."""
-    ids = kept_ids.select("id").distinct()
-    return (
-        graph.edges.join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
-        .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi")
-        .select(*graph.edges.columns)
-    )
-
-
 # DuckDB statement stating what find_wallet_ids returns, used by the tests.
 FIND_WALLETS_SQL = """
 WITH v AS (

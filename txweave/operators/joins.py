@@ -9,21 +9,29 @@ one task. ``lookup_join`` therefore
 * broadcasts the per-key side when its row count is known to be small, and
 * otherwise salts the hot keys: a hot key's edge rows are spread over several
   salt values by a hash of the row, and its single lookup row is copied once
-  per salt. The hot-key list has at most ``total rows / hot_rows`` entries, so
-  it is safe to broadcast.
+  per salt. Hot keys are counted in the rows being joined and stored once; the
+  list has at most ``total rows / hot_rows`` entries, so it is safe to broadcast.
+
+``KeyedRows`` does the same for rows that look up new values round after round:
+they are salted, partitioned and stored once, and a round shuffles the values only.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txweave.runtime import ensure_checkpoint_dir
+
 # Lookup sides with at most this many rows are broadcast to every task.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 # A key with more rows than this on the large side is split over salts.
 DEFAULT_HOT_ROWS = 1_000_000
+# Rows without a key match nothing; they are spread over this many salts.
+KEYLESS_SALTS = 1_024
 
 
 @dataclass(frozen=True)
@@ -41,6 +49,33 @@ class JoinPolicy:
         )
 
 
+def count_hot_keys(rows: DataFrame, key: str, policy: JoinPolicy) -> DataFrame:
+    """The hot keys of ``rows``, counted once and stored."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    counts = rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    return policy.hot_keys(counts, key, "n").checkpoint()
+
+
+def _spread(rows: DataFrame, key: str, hot_keys: DataFrame) -> DataFrame:
+    """``rows`` with ``_salt``, which deals the rows of a hot key out by their hash."""
+    row_hash = F.xxhash64(*[F.col(c) for c in rows.columns])
+    salts = F.when(F.col(key).isNull(), F.lit(KEYLESS_SALTS)).otherwise(F.coalesce("_salts", F.lit(1)))
+    return (
+        rows.join(F.broadcast(hot_keys), F.col(key) == F.col("_hot_key"), "left")
+        .withColumn("_salt", F.pmod(row_hash, salts).cast("int"))
+        .drop("_hot_key", "_salts")
+    )
+
+
+def _copied(lookup: DataFrame, hot_keys: DataFrame) -> DataFrame:
+    """``lookup`` (keyed by ``_lookup_key``) with one copy for each salt of its key."""
+    return (
+        lookup.join(F.broadcast(hot_keys), F.col("_lookup_key") == F.col("_hot_key"), "left")
+        .withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)))
+        .drop("_hot_key", "_salts")
+    )
+
+
 def lookup_join(
     big: DataFrame,
     small: DataFrame,
@@ -54,39 +89,52 @@ def lookup_join(
     """Join ``big`` to ``small``, whose ``small_key`` is unique, on key equality.
 
     The result holds big's columns plus small's columns other than its key.
-    ``small_rows`` is the known size of ``small``; ``hot_keys`` has columns
-    ``_hot_key`` and ``_salts`` as made by ``JoinPolicy.hot_keys``.
+    ``small_rows`` is the known size of ``small``, or a bound of it; ``hot_keys``
+    has columns ``_hot_key`` and ``_salts`` as made by ``JoinPolicy.hot_keys`` and
+    is counted in ``big`` where it isn't given.
     """
     if how not in ("left", "inner"):
         raise ValueError("lookup_join supports 'left' and 'inner' joins")
     small_cols = [c for c in small.columns if c != small_key]
     lookup = small.withColumnRenamed(small_key, "_lookup_key")
+    same_key = F.col(big_key) == F.col("_lookup_key")
     if small_rows is not None and small_rows <= policy.broadcast_rows:
-        joined = big.join(F.broadcast(lookup), F.col(big_key) == F.col("_lookup_key"), how)
-        return joined.drop("_lookup_key")
+        return big.join(F.broadcast(lookup), same_key, how).drop("_lookup_key")
     if hot_keys is None:
-        joined = big.join(lookup, F.col(big_key) == F.col("_lookup_key"), how)
-        return joined.drop("_lookup_key")
-
-    hot = F.broadcast(hot_keys.select("_hot_key", "_salts"))
-    spread = F.xxhash64(*[F.col(c) for c in big.columns])
-    big_salted = (
-        big.join(hot, F.col(big_key) == F.col("_hot_key"), "left")
-        .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(spread, F.col("_salts"))))
-        .drop("_hot_key", "_salts")
-    )
-    lookup_salted = (
-        lookup.join(hot, F.col("_lookup_key") == F.col("_hot_key"), "left")
-        .withColumn(
-            "_lookup_salt",
-            F.explode(
-                F.when(F.col("_salts").isNull(), F.array(F.lit(0))).otherwise(
-                    F.sequence(F.lit(0), F.col("_salts") - 1)
-                )
-            ),
-        )
-        .drop("_hot_key", "_salts")
-    )
-    cond: Column = (F.col(big_key) == F.col("_lookup_key")) & (F.col("_salt") == F.col("_lookup_salt"))
-    joined = big_salted.join(lookup_salted, cond, how)
-    return joined.drop("_lookup_key", "_salt", "_lookup_salt").select(*big.columns, *small_cols)
+        hot_keys = count_hot_keys(big, big_key, policy)
+    same_salt = F.col("_salt") == F.col("_lookup_salt")
+    joined = _spread(big, big_key, hot_keys).join(_copied(lookup, hot_keys), same_key & same_salt, how)
+    return joined.select(*big.columns, *small_cols)
+
+
+class KeyedRows:
+    """Stored rows that look up a fresh value of their ``key`` again and again.
+
+    ``value_rows`` is how many keys have values. Up to the broadcast size every
+    task gets all values; beyond it the rows are kept partitioned by key and salt.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, value_rows: int, policy: JoinPolicy):
+        self.key = key
+        self.columns = rows.columns
+        self.hot_keys = None
+        if value_rows > policy.broadcast_rows:
+            self.hot_keys = count_hot_keys(rows, key, policy)
+            partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            rows = _spread(rows, key, self.hot_keys).repartition(partitions, key, "_salt")
+        self.rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        if self.hot_keys is not None:
+            self.rows.count()  # How stored rows are partitioned is known to the planner only once they are there.
+
+    def join(self, values: DataFrame) -> DataFrame:
+        """The rows whose key is an ``id`` of ``values``, with its other columns."""
+        lookup = values.withColumnRenamed("id", "_lookup_key")
+        same = F.col(self.key) == F.col("_lookup_key")
+        if self.hot_keys is None:
+            joined = self.rows.join(F.broadcast(lookup), same)
+        else:
+            joined = self.rows.join(_copied(lookup, self.hot_keys), same & (F.col("_salt") == F.col("_lookup_salt")))
+        return joined.select(*self.columns, *[c for c in values.columns if c != "id"])
+
+    def release(self) -> None:
+        self.rows.unpersist()

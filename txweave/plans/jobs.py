@@ -260,9 +260,7 @@ def triangle_total(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def banded_triangle_counts(spark: SparkSession, tables_dir: str, bands: int = 5) -> DataFrame:
-    wallets = read_wallet_table(spark, tables_dir)
-    graph = build_graph(wallets, read_transfer_table(spark, tables_dir))
-    return triangles.banded_triangle_counts(triangles.triangles(graph), wallets, bands)
+    return triangles.banded_triangle_counts(load_graph(spark, tables_dir), bands)
 
 
 def top_triangle_wallets(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from txweave.operators import communities, components, flows, paths, ranking, triangles
 from txweave.operators.graph import TransactionGraph, build_graph
-from txweave.runtime import scratch_path
 from txweave.sinks import text_files
 from txweave.sources import export_lines
 
@@ -157,8 +156,8 @@ def pagerank_lines(graph: TransactionGraph, settings: ReportSettings) -> DataFra
     return fixed.unionByName(fmt(dynamic, 1)).unionByName(fmt(static, offset + 1))
 
 
-def triangle_lines(graph: TransactionGraph, wallet_rows: DataFrame, bands: int) -> DataFrame:
-    banded = triangles.banded_triangle_counts(triangles.triangles(graph), wallet_rows, bands)
+def triangle_lines(graph: TransactionGraph, bands: int) -> DataFrame:
+    banded = triangles.banded_triangle_counts(graph, bands)
     listed = banded.agg(
         F.array_join(
             F.transform(
@@ -197,8 +196,8 @@ def default_route_ends(graph: TransactionGraph) -> tuple[str, str]:
     return first[0][0], last[0][0]
 
 
-def analytics_report(graph: TransactionGraph, wallet_rows: DataFrame, labels_path: str,
-                     components_path: str, settings: ReportSettings = ReportSettings(),
+def analytics_report(graph: TransactionGraph, labels_path: str, components_path: str,
+                     settings: ReportSettings = ReportSettings(),
                      overwrite: bool = False) -> DataFrame:
     """Run the seven analyses, write the labels and components files, return the report rows."""
     src_address, dst_address = settings.src_address, settings.dst_address
@@ -220,7 +219,7 @@ def analytics_report(graph: TransactionGraph, wallet_rows: DataFrame, labels_pat
         _section(3, label_lines(labels, labels_path)),
         _section(4, extremes_lines(graph)),
         _section(5, pagerank_lines(graph, settings)),
-        _section(6, triangle_lines(graph, wallet_rows, settings.bands)),
+        _section(6, triangle_lines(graph, settings.bands)),
         _section(7, component_lines(labelled, components_path)),
     ]
     report = sections[0]
@@ -257,12 +256,7 @@ def graph_report_from_lines(spark: SparkSession, wallet_lines: DataFrame, transf
     transfers = transfers_classified.filter(F.col("reason").isNull()).select(*export_lines.TRANSFER_FIELDS)
     graph = build_graph(wallets, transfers).persist()
     report = analytics_report(
-        graph, wallets, f"{out_dir}/labels", f"{out_dir}/components", settings
+        graph, f"{out_dir}/labels", f"{out_dir}/components", settings
     ).persist(StorageLevel.MEMORY_AND_DISK)
     text_files.write_report_text(report, report_path or f"{out_dir}/report")
     return report
-
-
-def default_output_dir(spark: SparkSession, name: str) -> str:
-    """A fresh output folder under the session's shared checkpoint folder."""
-    return scratch_path(spark, name)
