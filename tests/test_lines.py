@@ -2,6 +2,7 @@
 
 import pytest
 
+from txweave.plans import load
 from txweave.sources import export_lines
 
 # Made-up export lines covering the dirty cases an export can hold.
@@ -116,3 +117,29 @@ def test_wallet_malformed_modes(wallet_lines):
     assert sum(r["address"] == "NotKnownValue" for r in sentinel) == 9
     with pytest.raises(ValueError, match="w/a.tsv:1"):
         export_lines.parse_wallet_lines(wallet_lines, on_malformed="fail")
+
+
+def test_text_exports_keep_line_numbers_however_they_are_split(spark, tmp_out):
+    # Made-up exports with blank and malformed lines and all three kinds of line ends.
+    good = "".join(f"{i} {i + 1}  1.5 0.25 0x{i}\n" if i % 7 else "\n" for i in range(1, 401))
+    with open(f"{tmp_out}/transfers.tsv", "w", newline="") as f:
+        f.write("1 2 3.0 0.1 0xa\r\nnot a transfer\r" + good)
+    with open(f"{tmp_out}/wallets.tsv", "w") as f:
+        f.write("1 w1\n1 a1\nbroken\n3 w3\n")
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    found = []
+    try:
+        for size in (split, "700b"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            paths = f"{tmp_out}/wallets.tsv", f"{tmp_out}/transfers.tsv", f"{tmp_out}/rejects-{size}"
+            found.append(sorted(load.load_text_exports(spark, *paths).drop("file").collect()))
+            rejects = spark.read.parquet(paths[2])
+            assert rejects.filter("line_no = 3 and reason = 'missing_field' and file like '%wallets.tsv'").count() == 1
+            assert rejects.filter("file like '%transfers.tsv'").count() == 1 + 57
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    assert found[0] == found[1]
+    assert tuple(found[0][0]) == (1, 1, 2, "a1", None, 3.0, 0.1, "0xa", None)
+    assert [r["line_no"] for r in found[0][1:]] == [i + 2 for i in range(1, 401) if i % 7]
+    with pytest.raises(ValueError, match="transfers.tsv:2 "):
+        load.load_text_exports(spark, *paths[:2], f"{tmp_out}/unwritten", strict=True)

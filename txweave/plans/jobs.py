@@ -51,16 +51,24 @@ def normalize_whitespace(spark: SparkSession, tables_dir: str, out_dir: str | No
     return cleaned
 
 
-def read_wallets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lines_mod.parse_wallet_lines(read_wallet_lines(spark, tables_dir))
+def read_wallets(spark: SparkSession, tables_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Well-formed wallet lines; the others are written to ``rejects_path`` with their reasons."""
+    lines = read_wallet_lines(spark, tables_dir)
+    lines_mod.malformed_wallet_lines(lines).write.parquet(rejects_path or scratch_path(spark, "rejected-wallet-lines"))
+    return lines_mod.parse_wallet_lines(lines)
 
 
 def malformed_wallets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines_mod.malformed_wallet_lines(read_wallet_lines(spark, tables_dir))
 
 
-def read_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lines_mod.parse_transfer_lines(read_transfer_lines(spark, tables_dir))
+def read_transactions(spark: SparkSession, tables_dir: str, rejects_path: str | None = None,
+                      strict: bool = False) -> DataFrame:
+    """Well-formed transfer lines; the others are written to ``rejects_path``, or fail the run if ``strict``."""
+    lines = read_transfer_lines(spark, tables_dir)
+    edges = lines_mod.parse_transfer_lines(lines, strict)
+    lines_mod.malformed_transfer_lines(lines).write.parquet(rejects_path or scratch_path(spark, "rejected-transfer-lines"))
+    return edges
 
 
 def malformed_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -337,20 +345,22 @@ def load_graph_from_files(spark: SparkSession, tables_dir: str, out_dir: str | N
     )
 
 
-def graph_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def graph_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                 settings: report.ReportSettings = report.ReportSettings()) -> DataFrame:
     """The seven-section report from the raw export lines; files land under ``out_dir``."""
     out_dir = out_dir or scratch_path(spark, "graph-report")
     return report.graph_report_from_lines(
-        spark, read_wallet_lines(spark, tables_dir), read_transfer_lines(spark, tables_dir), out_dir
+        spark, read_wallet_lines(spark, tables_dir), read_transfer_lines(spark, tables_dir), out_dir, settings
     )
 
 
-def write_report(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+def write_report(spark: SparkSession, tables_dir: str, path: str | None = None,
+                 settings: report.ReportSettings = report.ReportSettings()) -> DataFrame:
     """Write the report once to ``path`` (which must not exist) and read it back in order."""
     target = path or scratch_path(spark, "report")
     report.graph_report_from_lines(
         spark, read_wallet_lines(spark, tables_dir), read_transfer_lines(spark, tables_dir),
-        scratch_path(spark, "report-run"), report_path=target,
+        scratch_path(spark, "report-run"), settings, report_path=target,
     )
     return text_files.read_lines_in_order(spark, target).orderBy("position")
 

@@ -11,6 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txweave.operators.graph import build_graph
 from txweave.sources import export_lines
 
 
@@ -88,3 +89,21 @@ def load_graph_from_lines(spark: SparkSession, wallet_lines: DataFrame, transfer
     for df in (cleaned, wallet_rows, transfer_rows):
         df.unpersist()
     return spark.read.parquet(f"{out_dir}/vertices").select("id", "address", "listed", "out_degree", "in_degree")
+
+
+def load_text_exports(spark: SparkSession, wallet_paths: str | list[str], transfer_paths: str | list[str],
+                      rejects_path: str, strict: bool = False) -> DataFrame:
+    """Edges with both addresses, straight from plain text exports, each traced to its file and line.
+
+    Malformed lines of both kinds are written to ``rejects_path`` with their
+    reasons. With ``strict``, a malformed transfer line fails the run instead.
+    """
+    wallet_lines = export_lines.normalize_lines(export_lines.read_export_files(spark, wallet_paths))
+    transfer_lines = export_lines.normalize_lines(export_lines.read_export_files(spark, transfer_paths))
+    edges = export_lines.parse_transfer_lines(transfer_lines, strict)
+    export_lines.malformed_wallet_lines(wallet_lines).unionByName(
+        export_lines.malformed_transfer_lines(transfer_lines)).write.parquet(rejects_path)
+    graph = build_graph(export_lines.parse_wallet_lines(wallet_lines), edges)
+    for end in ("src", "dst"):
+        edges = graph.with_address(edges, end, f"{end}_address", repeated=True)
+    return edges.select("file", "line_no", "src", "dst", "src_address", "dst_address", "value", "fee", "tx_hash", "asset")
