@@ -35,7 +35,7 @@ def test_exact_copies_equal_brute_force(spark, keep):
         assert (r["keep_id"], r["group_size"], r["kept"]) == (pick(group), len(group), r["doc_id"] == pick(group))
         assert r["text_sha256"] == hashlib.sha256(lower[r["doc_id"]].encode()).hexdigest()
     left = exact_copies.drop_copies(docs, keep=keep)
-    assert left.columns == docs.columns and {r[0] for r in left.collect()} == {pick(g) for g in groups.values()}
+    assert left.columns == docs.columns and sorted(r[0] for r in left.collect()) == sorted(pick(g) for g in groups.values())
     assert exact_copies.mark_copies(docs.limit(0)).count() == 0
 
 

@@ -32,7 +32,10 @@ def ascii_lower(text: Column) -> Column:
 
 
 def _sorted_copies(docs: DataFrame, text: str, doc_id: str, keep: str) -> DataFrame:
-    """``docs`` with ``_text``, ``_sha``, ``_keep`` and ``_size``, by the content sort."""
+    """``docs`` with ``_hot`` (its SHA-256), ``_keep``, ``_size`` and ``_copy``, by the content sort.
+
+    ``_copy`` numbers the rows of a text in one sorted run, the document to keep first.
+    """
     if keep not in ("smallest", "largest"):
         raise ValueError("keep is 'smallest' or 'largest'")
     pick = F.min if keep == "smallest" else F.max
@@ -52,10 +55,13 @@ def _sorted_copies(docs: DataFrame, text: str, doc_id: str, keep: str) -> DataFr
         "_run", F.when(F.col("_hot_size").isNull(), 0).otherwise(
             F.pmod(F.xxhash64(doc_id), F.ceil(F.col("_hot_size") / fair))))
     dealt = keyed.repartitionByRange("_start", "_hash", "_run").withColumn("_text", ascii_lower(F.col(text)))
-    equal = Window.partitionBy("_start", "_hash", "_run", "_text")
+    best_first = F.col(doc_id).asc_nulls_last() if keep == "smallest" else F.col(doc_id).desc_nulls_last()
+    ranked = Window.partitionBy("_start", "_hash", "_run", "_text").orderBy(best_first)
+    equal = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return dealt.withColumns({
         "_keep": F.coalesce("_hot_keep", pick(doc_id).over(equal)),
         "_size": F.coalesce("_hot_size", F.count(F.lit(1)).over(equal)),
+        "_copy": F.row_number().over(ranked),
     })
 
 
@@ -74,9 +80,9 @@ def mark_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", kee
 
 
 def drop_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", keep: str = "smallest") -> DataFrame:
-    """``docs`` with one document of every text, all columns as they were."""
+    """``docs`` with one row of every text, all columns as they were; of rows that repeat an id, one stays."""
     marked = _sorted_copies(docs, text, doc_id, keep)
-    return marked.filter(F.col(doc_id).eqNullSafe(F.col("_keep"))).select(*docs.columns)
+    return marked.filter(F.col(doc_id).eqNullSafe(F.col("_keep")) & (F.col("_copy") == 1)).select(*docs.columns)
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
