@@ -29,6 +29,17 @@ def test_class_probabilities_sum_to_one():
     assert np.allclose(np.exp(lm.class_logs(weights, features)).sum(axis=1), 1, atol=1e-5)
 
 
+def test_slopes_are_summed_by_row_of_weights():
+    rng = np.random.default_rng(3)
+    slope = rng.normal(size=(300, lm.CLASSES)).astype(np.float32)
+    features = np.minimum(rng.geometric(0.05, (4, 300)), lm.BUCKETS - 1)
+    expected = np.zeros((lm.BUCKETS, lm.CLASSES))
+    np.add.at(expected, features.ravel(), np.tile(slope, (4, 1)))
+    rows, total = lm.row_sums(slope, features)
+    assert sorted(rows.tolist()) == np.unique(features).tolist()
+    assert np.allclose(total, expected[rows], atol=1e-4)
+
+
 def test_model_beats_counts_on_texts_it_has_not_seen(spark, data_dir):
     scored = lm.document_log_probabilities(spark, data_dir + "/sf0.01").filter("held_out")
     base, model = scored.agg(F.sum("base_score"), F.sum("score")).first()

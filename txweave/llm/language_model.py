@@ -39,6 +39,7 @@ BUCKETS = 1 << 14
 ROUNDS = 4
 RATE = 0.5
 STEP_TOKENS = 4_096
+FEW_ROWS = 16  # so few rows are summed one by one
 BLOCKS = 256  # pieces in which changed weights are averaged
 REMEMBERED_WORDS = 300_000
 WORDS_BACK = 3
@@ -136,6 +137,27 @@ def class_logs(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     return logits
 
 
+def row_sums(slope: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of weights that ``features`` names, and the sum of their tokens' slopes.
+
+    Rows go by falling use, so the k-th tokens of all rows that have one are added in one step.
+    """
+    rows = features.ravel().astype(np.min_scalar_type(BUCKETS - 1))
+    order = np.argsort(rows, kind="stable")
+    starts = np.flatnonzero(np.diff(rows[order].astype(np.int64), prepend=-1))
+    used = np.diff(starts, append=len(rows))
+    busiest = np.argsort(-used, kind="stable")
+    starts, used = starts[busiest], used[busiest]
+    token = order % len(slope)
+    total, added = slope[token[starts]], 1
+    while (left := int(np.searchsorted(-used, -added))) > FEW_ROWS:
+        total[:left] += slope[token[starts[:left] + added]]
+        added += 1
+    for i in range(left):
+        total[i] += slope[token[starts[i] + added:starts[i] + used[i]]].sum(axis=0)
+    return rows[order[starts]], total
+
+
 def learn(weights: np.ndarray, squares: np.ndarray, features: np.ndarray, classes: np.ndarray) -> None:
     """One gradient step in place, each row of weights at its own pace."""
     slope = np.exp(class_logs(weights, features))
@@ -143,12 +165,9 @@ def learn(weights: np.ndarray, squares: np.ndarray, features: np.ndarray, classe
     whole = slope.sum(axis=0)
     squares[0] += whole @ whole
     weights[0] -= RATE * whole / np.sqrt(squares[0] + 1)
-    for rows in features:
-        order = np.argsort(rows, kind="stable")
-        starts = np.flatnonzero(np.diff(rows[order], prepend=-1))
-        changed, total = rows[order][starts], np.add.reduceat(slope[order], starts, axis=0)
-        squares[changed] += np.einsum("ij,ij->i", total, total)
-        weights[changed] -= RATE * total / np.sqrt(squares[changed] + 1)[:, None]
+    changed, total = row_sums(slope, features)
+    squares[changed] += np.einsum("ij,ij->i", total, total)
+    weights[changed] -= total * (RATE / np.sqrt(squares[changed] + 1))[:, None]
 
 
 def _count_words(batches) -> Iterator[pa.RecordBatch]:
