@@ -9,7 +9,7 @@ batch replayed after a stop replaces its own version, and the query's
 checkpoint records which files each batch applied, so no file is skipped or
 applied twice. The applied file names are also written next to each version.
 
-Readers take the rows of the highest version present.
+Those names are written last, so readers take the highest version that has them.
 """
 
 from __future__ import annotations
@@ -28,10 +28,9 @@ def _version_path(table_dir: str, version: int) -> str:
 
 
 def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest version of an upserted table (its ``version`` column dropped)."""
-    versions = spark.read.parquet(f"{table_dir}/data")
-    latest = versions.agg(F.max("version").alias("version"))
-    return versions.join(F.broadcast(latest), "version").drop("version")
+    """The newest finished version of an upserted table; older ones aren't opened."""
+    latest = spark.read.parquet(f"{table_dir}/applied").agg(F.max("version")).first()[0]
+    return spark.read.parquet(_version_path(table_dir, latest))
 
 
 def _previous(spark: SparkSession, table_dir: str, batch_id: int, schema: str) -> DataFrame:
