@@ -1,8 +1,8 @@
 """Secrets in texts: known key formats, and credential values that are hard to guess.
 
 Three fixed patterns find assignments such as ``token = ...``, cloud access
-keys and long hexadecimal strings. Values that follow any other name of a
-credential are rated by the cheapest way to guess them: dynamic programming
+keys and long hexadecimal strings. Values that follow the name of a credential
+and aren't covered by these are rated by the cheapest way to guess them: dynamic programming
 splits a value into common words, dates, repeats, keyboard walks and spans of
 brute force, and adds up what each part costs. Cheap values are placeholders or
 plain words; the others are reported as well.
@@ -28,10 +28,11 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 ASSIGN_NAMES = ("password", "passwd", "secret", "token", "api")
 LEAST_ASSIGNED = 6
 
-# Other names of credentials, and the value after them.
+# All names of credentials, and the value after them. A value may be the next name, so the search goes on before it.
 CREDENTIAL = re.compile(
-    r"""(?ai:passphrase|passcode|pass|pwd|credentials?|auth|access_key|private_key|client_key)["']?\s*(?::|=>?)\s*["']?([^\s"',;<>|]{6,})""")
-CREDENTIAL_NAMES = ("pass", "pwd", "credential", "auth", "_key")
+    r"""(?ai:passphrase|passcode|password|passwd|pass|pwd|secret|token|api_?key|credentials?|auth|access_key|private_key|client_key)"""
+    r"""(?=["']?\s*(?::|=>?)\s*["']?([^\s"',;<>|]{6,}))""")
+CREDENTIAL_NAMES = ("pass", "pwd", "credential", "auth", "_key", *ASSIGN_NAMES)
 # Values that take fewer guesses than ten to this power are no secrets.
 LEAST_COST = 9.0
 # Words that people use in passwords and placeholders, most used first.
@@ -49,6 +50,16 @@ NEXT_KEYS = {a + b for row in KEY_ROWS for a, b in [*zip(row, row[1:]), *zip(row
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?"
                   r"|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d")
 YEARS = 130
+# Letters that often follow each letter in English. A value of such pairs alone is taken for one word of a large dictionary.
+FOLLOWERS = {
+    "a": "bcdefgiklmnprstuvwxyz", "b": "abeijlorstuy", "c": "acehiklorstuy", "d": "adegilmnorsuvwy",
+    "e": "abcdefghilmnopqrstuvwxy", "f": "aefilorstuy", "g": "aeghilnorsuy", "h": "aeilmnorstuy", "i": "abcdefgklmnoprstuvxz",
+    "j": "aeou", "k": "aeilnosy", "l": "abcdefgiklmopstuvy", "m": "abeimnopsuy", "n": "acdefghijklmnopqrstuvwxy",
+    "o": "abcdefghijklmnoprstuvwxy", "p": "aehilmoprstuy", "q": "u", "r": "abcdefghiklmnoprstuvwy", "s": "abcefhiklmnopqstuwy",
+    "t": "aceghilmnorstuwyz", "u": "abcdefgilmnoprstxyz", "v": "aeioy", "w": "adehilnorsy", "x": "acehiptuy",
+    "y": "abcdeilmnoprstw", "z": "aeilosuyz",
+}
+PLAIN_WORD_COST = 5.0
 # Guessing how a value is put together costs this for each part.
 PART_COST = 0.3
 
@@ -58,6 +69,13 @@ def _character_cost(c: str) -> float:
     return math.log10(size if c.isascii() else 10_000)
 
 
+def _plain_word(value: str) -> bool:
+    word = value.strip(".:!?()[]{}*_")
+    lower = word.lower()
+    return word in (lower, lower.upper(), lower.capitalize()) and len(word) > 1 and all(
+        b in FOLLOWERS.get(a, "") for a, b in zip(lower, lower[1:]))
+
+
 def guess_cost(value: str) -> float:
     """Ten to this power guesses find the value; linear in its length."""
     lower, n = value.lower(), len(value)
@@ -87,7 +105,7 @@ def guess_cost(value: str) -> float:
                 cased = 0.0 if value[end - length:end].islower() else 0.5
                 cost = min(cost, best[end - length] + WORD_COST[word] + cased + PART_COST)
         best[end] = cost
-    return best[n]
+    return min(best[n], PLAIN_WORD_COST) if _plain_word(value) else best[n]
 
 
 def secret_spans(text: str) -> list[tuple[int, int, int, float | None]]:
@@ -99,12 +117,11 @@ def secret_spans(text: str) -> list[tuple[int, int, int, float | None]]:
     if any(name in lower for name in ASSIGN_NAMES):
         found += [(m.start(), m.end(), 0, None) for m in ASSIGN.finditer(text) if len(m[2]) >= LEAST_ASSIGNED]
     if any(name in lower for name in CREDENTIAL_NAMES):
-        fixed = list(found)
         for m in CREDENTIAL.finditer(text):
             start, end = m.span(1)
-            if any(a < end and start < b for a, b, *_ in fixed):
+            if any(a < end and start < b for a, b, *_ in found):
                 continue
-            if (cost := guess_cost(m[1])) >= LEAST_COST and any(c.isdigit() for c in m[1]):
+            if (cost := guess_cost(m[1])) >= LEAST_COST:
                 found.append((start, end, 3, cost))
     return sorted(found, key=lambda s: (s[0], s[2]))
 
