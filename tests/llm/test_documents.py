@@ -1,6 +1,7 @@
 """Toxicity, copies, near duplicates and mixing on small rows that the tests build."""
 
 import hashlib
+import random
 from itertools import combinations
 
 import pytest
@@ -8,6 +9,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from txweave.llm import exact_copies, mixing, simhash, toxicity
+from txweave.operators.stars import star_components
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, kept string"
 
@@ -105,3 +107,18 @@ def test_toxicity_of_odd_rows(spark):
         assert len(scores) == len(ODD) and all(0 <= s <= 1 for s in scores)
     assert toxicity.drop_toxic(docs, machine).count() == len(ODD)
     assert toxicity.score(docs.limit(0), machine).count() == 0
+
+
+def test_fingerprints_that_differ_in_the_top_bit_are_linked(spark):
+    draw = random.Random(1)
+    prints = [draw.getrandbits(64) for _ in range(60)]
+    prints += [p ^ (1 << 63) ^ sum(1 << b for b in draw.sample(range(63), n)) for p in prints for n in (0, 3, 4)]
+    component = {p: p for p in prints}
+    for _ in range(4):
+        for a, b in combinations(prints, 2):
+            if (a ^ b).bit_count() <= 4:
+                component[a] = component[b] = min(component[a], component[b])
+    nodes = spark.createDataFrame([(i, p - (p >> 63 << 64)) for i, p in enumerate(prints)], "node long, fingerprint long")
+    found = {r["node"]: r["component"] for r in star_components(simhash._links(nodes, 4), "a", "b").collect()}
+    groups = lambda name: {frozenset(i for i in range(len(prints)) if name(i) == n) for n in map(name, range(len(prints)))}
+    assert groups(lambda i: found.get(i, i)) == groups(lambda i: component[prints[i]])

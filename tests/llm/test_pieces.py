@@ -45,10 +45,12 @@ def test_round_trip_of_odd_rows(spark, vocabulary):
 
 
 def test_forgetting_chunks_changes_nothing(vocabulary, monkeypatch):
+    whole = pieces.Encoder(vocabulary)
+    expected = [whole.encode([text])[1].tolist() for text in TEXTS * 2]
     monkeypatch.setattr(pieces, "REMEMBERED_CHARACTERS", 2)
-    forgetful, whole = pieces.Encoder(vocabulary), pieces.Encoder(vocabulary)
-    for text in TEXTS * 2:
-        assert forgetful.encode([text])[1].tolist() == whole.encode([text])[1].tolist()
+    monkeypatch.setattr(pieces, "CHUNKS_AT_ONCE", 3)
+    forgetful = pieces.Encoder(vocabulary)
+    assert [forgetful.encode([text])[1].tolist() for text in TEXTS * 2] == expected
 
 
 def test_table_query(spark, data_dir):

@@ -9,11 +9,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices of at most ``rows`` rows, which bounds what is unpacked at once."""
+def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 512, size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices of at most ``rows`` rows and ``size`` bytes, which bounds what is unpacked at once.
+
+    A single row beyond ``size`` is a slice of its own.
+    """
     for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
+        parts = [batch.slice(start, rows) for start in reversed(range(0, batch.num_rows, rows))]
+        while parts:
+            part = parts.pop()
+            if part.num_rows > 1 and part.nbytes > size:
+                half = part.num_rows // 2
+                parts += [part.slice(half), part.slice(0, half)]
+            else:
+                yield part
 
 
 def text_bytes(column: pa.Array) -> list[bytes]:

@@ -27,7 +27,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txweave.llm.batches import small_batches, texts
+from txweave.llm.batches import small_batches, text_bytes, texts
 from txweave.sources.tables import read_table
 
 SPACE = "▁"  # how pieces write a space
@@ -35,6 +35,8 @@ CHUNK = re.compile(r"\n| *[^ \n]+| +")
 UNKNOWN_PENALTY = 10.0
 # Characters of chunks that a worker remembers; beyond it, it starts afresh.
 REMEMBERED_CHARACTERS = 6_000_000
+# Chunks looked up at once; a long text is read in several goes.
+CHUNKS_AT_ONCE = 100_000
 
 
 @dataclass(frozen=True)
@@ -129,19 +131,34 @@ class Encoder:
 
     def encode(self, batch: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Offsets and ids of the texts, one after the other. An empty text has no ids."""
-        if self._characters > REMEMBERED_CHARACTERS:
+        cuts, ids, lengths = [0], [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
+        waiting: list[str] = []
+        for text in batch:
+            n = 0
+            for chunk in CHUNK.finditer(" " + text) if text else ():
+                waiting.append(chunk[0])
+                n += 1
+                if len(waiting) == CHUNKS_AT_ONCE:
+                    self._look_up(waiting, ids, lengths)
+                    waiting = []
+            cuts.append(cuts[-1] + n)
+        self._look_up(waiting, ids, lengths)
+        return np.cumsum(np.concatenate(lengths))[cuts].astype(np.int32), np.concatenate(ids)
+
+    def _look_up(self, chunks: list[str], ids: list[np.ndarray], lengths: list[np.ndarray]) -> None:
+        """Append the ids of ``chunks`` and how many each has."""
+        new = set(chunks).difference(self._places)
+        if self._characters + sum(map(len, new)) > REMEMBERED_CHARACTERS:
             self._forget()
-        chunks = [CHUNK.findall(" " + text) if text else [] for text in batch]
-        if new := set().union(*chunks).difference(self._places):
-            self._learn(new)
-        cuts = np.cumsum([0, *map(len, chunks)])
-        place = np.fromiter(map(self._places.__getitem__, chain.from_iterable(chunks)), np.int64, int(cuts[-1]))
+            new = set(chunks)
+        self._learn(new)
+        place = np.fromiter(map(self._places.__getitem__, chunks), np.int64, len(chunks))
         found, bounds = np.frombuffer(self._found, np.int32), np.frombuffer(self._ends, np.int64)
         starts = bounds[place]
-        lengths = bounds[place + 1] - starts
-        ends = np.concatenate(([0], np.cumsum(lengths)))
-        ids = found[np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])]
-        return ends[cuts].astype(np.int32), ids
+        sizes = bounds[place + 1] - starts
+        ends = np.concatenate(([0], np.cumsum(sizes)))
+        ids.append(found[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])])
+        lengths.append(sizes)
 
 
 @lru_cache(maxsize=1)
@@ -164,19 +181,30 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", doc_id:
     return rows.mapInArrow(run, "doc_id bigint, text string, token_ids array<int>")
 
 
+class Decoder:
+    """Writes out the text of piece ids."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._written = [p.replace(SPACE, " ").encode() for p in vocabulary.pieces]
+        for value, i in enumerate(vocabulary.byte_ids):
+            self._written[i] = bytes([value])
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The UTF-8 text of one list of ids, without the space that encoding puts first."""
+        return b"".join(map(self._written.__getitem__, ids.tolist()))[1:]
+
+
 def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -> DataFrame:
     """``encoded`` with the text of its ids as ``decoded``; null and empty lists give an empty text."""
     schema = encoded.drop("decoded").withColumn("decoded", F.lit("").cast("string")).schema
 
     def run(batches):
-        written = [p.replace(SPACE, " ").encode() for p in vocabulary.pieces]
-        for value, i in enumerate(vocabulary.byte_ids):
-            written[i] = bytes([value])
+        decoder = Decoder(vocabulary)
         for batch in small_batches(batches):
             column = batch.column(ids)
-            numbers = np.asarray(column.flatten()).tolist()
+            numbers = np.asarray(column.flatten())
             ends = np.cumsum(np.asarray(pa.compute.list_value_length(column).fill_null(0))).tolist()
-            decoded = [b"".join(map(written.__getitem__, numbers[a:b]))[1:] for a, b in zip([0, *ends], ends)]
+            decoded = [decoder.decode(numbers[a:b]) for a, b in zip([0, *ends], ends)]
             kept = [batch.column(c) for c in schema.names[:-1]]
             strings = pa.array(decoded, pa.binary()).cast(pa.string())
             yield pa.RecordBatch.from_arrays([*kept, strings], schema.names)
@@ -190,11 +218,26 @@ def default_model() -> str:
 
 
 def encode_and_verify(docs: DataFrame, model_file: str | None = None) -> DataFrame:
-    """``doc_id, n_tokens, token_ids, lossless``: the ids of every text and whether they decode to it."""
+    """``doc_id, n_tokens, token_ids, lossless``: the ids of every text and whether they decode to it.
+
+    One worker does both, so a task needs one vocabulary and no text leaves it.
+    Null and empty texts have no ids and are lossless; repeated rows stay.
+    """
     vocabulary = Vocabulary.from_model(model_file or default_model())
-    both = decode(encode(docs, vocabulary), vocabulary)
-    return both.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids",
-                       (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("lossless"))
+
+    def run(batches):
+        encoder, decoder = encoder_of(vocabulary), Decoder(vocabulary)
+        for batch in small_batches(batches, size=1_000_000):
+            offsets, ids = encoder.encode(texts(batch.column("text")))
+            same = [decoder.decode(ids[a:b]) == text
+                    for a, b, text in zip(offsets, offsets[1:], text_bytes(batch.column("text")))]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(np.diff(offsets)),
+                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)), pa.array(same, pa.bool_())],
+                ["doc_id", "n_tokens", "token_ids", "lossless"])
+
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    return rows.mapInArrow(run, "doc_id bigint, n_tokens int, token_ids array<int>, lossless boolean")
 
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -123,7 +123,8 @@ def _links(prints: DataFrame, distance: int) -> DataFrame:
 
     def run(batches):
         for table in whole_runs(batches, keys):
-            node, bits = (table[c].to_numpy() for c in ("node", "fingerprint"))
+            # Counting bits needs the unsigned number; for a signed one it counts those of its absolute value.
+            node, bits = table["node"].to_numpy(), table["fingerprint"].to_numpy().view(np.uint64)
             group = np.stack([table[c].to_numpy().astype(np.int64) for c in keys])
             edges = np.flatnonzero((group[:, 1:] != group[:, :-1]).any(axis=0)) + 1
             a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
