@@ -121,3 +121,23 @@ def triangles_per_vertex(vertices, edges):
                         count[b] += 1
                         count[c] += 1
     return {v: count[v] for v in vertices}
+
+
+def reachable(edges, start):
+    """Every vertex that a chain of directed edges leads to from start, itself included."""
+    out = defaultdict(set)
+    for e in edges:
+        out[e[0]].add(e[1])
+    seen, stack = {start}, [start]
+    while stack:
+        new = out[stack.pop()] - seen
+        seen |= new
+        stack.extend(new)
+    return seen
+
+
+def circular_groups(vertices, edges):
+    """{vertex: smallest id of its strongly connected group} for groups of two or more."""
+    ahead = {v: reachable(edges, v) for v in vertices}
+    groups = {v: {u for u in ahead[v] if v in ahead[u]} for v in vertices}
+    return {v: min(g) for v, g in groups.items() if len(g) > 1}

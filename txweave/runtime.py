@@ -54,6 +54,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def settled(df: DataFrame, previous: DataFrame | None = None) -> DataFrame:
+    """``df`` cut from its lineage and cached; ``previous``, the round before it, leaves the cache.
+
+    A checkpoint alone keeps the planner's estimate of its size. In rounds that
+    join their own state the estimate is multiplied by itself every time, until
+    planning takes longer than the work. The size of cached rows is known.
+    """
+    df = df.checkpoint().persist(StorageLevel.MEMORY_AND_DISK)
+    df.count()
+    if previous is not None:
+        previous.unpersist()
+    return df
+
+
 class RoundKeeper:
     """Keeps the state of an iterative algorithm between rounds.
 
