@@ -141,3 +141,18 @@ def circular_groups(vertices, edges):
     ahead = {v: reachable(edges, v) for v in vertices}
     groups = {v: {u for u in ahead[v] if v in ahead[u]} for v in vertices}
     return {v: min(g) for v, g in groups.items() if len(g) > 1}
+
+
+def deposit_owners(vertices, edges, hubs):
+    """{id: (role, owner)} of deposit wallets and depositors, with the ``hubs`` best-connected vertices as hubs."""
+    degree = Counter(end for e in edges for end in e[:2])
+    top = set(sorted(degree, key=lambda v: (-degree[v], v))[:hubs])
+    sends, gets = defaultdict(set), defaultdict(set)
+    for s, d, *_ in edges:
+        if s != d:
+            sends[s].add(d)
+            gets[d].add(s)
+    deposits = {v: gets[v] - top for v in vertices - top if len(sends[v]) == 1 and sends[v] <= top and gets[v] - top}
+    links = [(d, payer) for d, payers in deposits.items() for payer in payers]
+    named = components({v for link in links for v in link}, links)
+    return {v: ("deposit" if v in deposits else "depositor", named[v]) for v in named}

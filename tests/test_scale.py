@@ -18,7 +18,7 @@ def test_long_white_space_is_cleaned_in_linear_time(spark):
 
 def test_long_chain_takes_few_rounds(spark, monkeypatch):
     rounds, step = [], stars._small_star
-    monkeypatch.setattr(stars, "_small_star", lambda edges: rounds.append(1) or step(edges))
+    monkeypatch.setattr(stars, "_small_star", lambda *args: rounds.append(1) or step(*args))
     chain = spark.range(10_000).select("id", (F.col("id") + 1).alias("next"))
     found = stars.star_components(chain, "id", "next").agg(F.count(F.lit(1)), F.max("component")).first()
     assert tuple(found) == (10_001, 0) and len(rounds) <= 30

@@ -280,6 +280,14 @@ FROM r JOIN v USING (id) WHERE position <= 10 ORDER BY position
 """
 
 
+def best_connected(graph: TransactionGraph, hubs: int) -> DataFrame:
+    """``hub, is_hub`` for the ``hubs`` wallets with the most edges, ties to the smallest id."""
+    counts = graph.endpoint_counts().select("id", (F.col("in_edges") + F.col("out_edges")).alias("degree"))
+    return counts.orderBy(F.col("degree").desc(), F.col("id").asc()).limit(hubs).select(
+        F.col("id").alias("hub"), F.lit(True).alias("is_hub")
+    )
+
+
 def hub_exposure(graph: TransactionGraph, hubs: int = 16) -> DataFrame:
     """How much of each wallet's flow goes through the best-connected wallets.
 
@@ -290,10 +298,7 @@ def hub_exposure(graph: TransactionGraph, hubs: int = 16) -> DataFrame:
     shares, NULL when nothing was sent or received. The hub list is a bounded
     top-k, so it is broadcast.
     """
-    counts = graph.endpoint_counts().select("id", (F.col("in_edges") + F.col("out_edges")).alias("degree"))
-    top = counts.orderBy(F.col("degree").desc(), F.col("id").asc()).limit(hubs).select(
-        F.col("id").alias("hub"), F.lit(True).alias("is_hub")
-    )
+    top = best_connected(graph, hubs)
     hub_list = F.broadcast(top)
     sent = (
         graph.edges.join(hub_list, F.col("dst") == F.col("hub"), "left")

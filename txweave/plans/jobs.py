@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txweave.operators import communities, components, flows, paths, profile, ranking, triangles, validation
+from txweave.operators import (
+    circles, communities, components, flows, owners, paths, profile, ranking, triangles, validation,
+)
 from txweave.operators.graph import (
     TransactionGraph,
     build_graph,
@@ -286,6 +288,19 @@ def label_communities(spark: SparkSession, tables_dir: str, iterations: int = 7)
     return communities.label_communities(graph, communities.label_propagation(graph, iterations))
 
 
+def community_flows(spark: SparkSession, tables_dir: str, iterations: int = 7) -> DataFrame:
+    graph = load_graph(spark, tables_dir)
+    return communities.community_flows(graph, communities.label_propagation(graph, iterations))
+
+
+def circular_flow_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return circles.circular_flow_groups(load_graph(spark, tables_dir))
+
+
+def deposit_owner_clusters(spark: SparkSession, tables_dir: str, hubs: int = 16) -> DataFrame:
+    return owners.deposit_owner_clusters(load_graph(spark, tables_dir), hubs)
+
+
 def shortest_paths_from(spark: SparkSession, tables_dir: str, source: int = 0) -> DataFrame:
     return paths.shortest_paths_from(load_graph(spark, tables_dir), source)
 
