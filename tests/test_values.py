@@ -104,14 +104,16 @@ def test_repeated_lines(spark):
 
 
 def test_merging_a_wallet_file(spark):
-    before = spark.createDataFrame([(1, "b", 2, "f1"), (2, "x", 1, "f1")], upserts.WALLET_TABLE_SCHEMA)
-    arrived = spark.createDataFrame([(1, "a", "f0"), (1, "c", "f2"), (3, "z", "f2")], "id bigint, address string, file string")
-    assert rows(upserts.merge_wallets(before, arrived)) == [(1, "a", 4, "f0"), (2, "x", 1, "f1"), (3, "z", 1, "f2")]
-
-
-def test_readers_skip_a_version_that_was_not_finished(spark, tmp_out):
-    applied = spark.createDataFrame([("f1",)], "file string")
-    whole = spark.createDataFrame([(1, 2, 3.0, 0.5)], upserts.SENDER_TOTALS_SCHEMA)
-    upserts._write_version(whole, applied, tmp_out, 0)
-    whole.limit(0).write.parquet(f"{tmp_out}/data/version=1")
-    assert rows(upserts.read_latest(spark, tmp_out)) == [(1, 2, 3.0, 0.5)]
+    schema = "id bigint, address string, lines bigint, first_file string"
+    stored = [(1, "b", 2, "f1"), (2, "x", 1, "f1")]
+    arrived = [(1, "a", 1, "f0"), (1, "c", 1, "f2"), (3, "z", 1, "f2")]
+    assert rows(upserts.merge_wallets(spark.createDataFrame(stored + arrived, schema))) == [
+        (1, "a", 4, "f0"), (2, "x", 1, "f1"), (3, "z", 1, "f2")]
+
+
+def test_readers_skip_a_file_that_was_not_finished(spark, tmp_out):
+    whole = spark.createDataFrame([(1, 2, 3.0, 0.5)], "id bigint, transfers bigint, spent double, fee_paid double")
+    for batch in (0, 1):
+        whole.write.parquet(f"{tmp_out}/rows/batch_id={batch}")
+    upserts._mark_applied(spark.createDataFrame([("f1",)], "file string"), tmp_out, 0)
+    assert rows(upserts.read_sender_totals(spark, tmp_out)) == [(1, 2, 3.0, 0.5)]

@@ -1,19 +1,22 @@
-"""Keyed tables kept current by upserting each arriving export file.
-
-Two tables are maintained this way: per-sender transfer totals and the
-merged wallet listing. Each micro-batch (one whole export file) is parsed,
-reduced to one row per key, and merged into the previous version of the
-table with a full outer join on the key; the merged table is written as
-version ``batch_id``. Versions are written with overwrite semantics, so a
-batch replayed after a stop replaces its own version, and the query's
-checkpoint records which files each batch applied, so no file is skipped or
-applied twice. The applied file names are also written next to each version.
-
-Those names are written last, so readers take the highest version that has them.
+"""Keyed tables kept current as export files arrive.
+
+Three tables are kept this way: totals per sender, the merged wallet listing, and
+the transfers without repeated deliveries. Each micro-batch is one whole export
+file. It is parsed, reduced to one row per key and written once, under its batch
+id; rows of earlier files are neither read nor written again. Readers reduce the
+rows of all files by key with the same function, so a key has one row whatever
+the order of the files.
+
+A batch replayed after a stop overwrites its own folder, and the query's
+checkpoint knows which files each batch holds, so no file is skipped or applied
+twice. The names of applied files are written last; readers leave out batches
+that have none yet. Malformed lines are set aside with their reasons.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,103 +25,105 @@ from pyspark.sql.streaming import StreamingQuery
 from txweave.sources import export_lines
 from txweave.streaming.ingest import landed_lines
 
+FIELDS = export_lines.TRANSFER_FIELDS
+
+
+def merge_sender_totals(rows: DataFrame) -> DataFrame:
+    """``id, transfers, spent, fee_paid``, summed by id."""
+    return rows.groupBy("id").agg(*[F.sum(c).alias(c) for c in ("transfers", "spent", "fee_paid")])
+
+
+def merge_wallets(rows: DataFrame) -> DataFrame:
+    """``id, address, lines, first_file``: the smallest address and file name of each id, and its number of lines."""
+    return rows.groupBy("id").agg(
+        F.min("address").alias("address"), F.sum("lines").alias("lines"), F.min("first_file").alias("first_file"))
+
 
-def _version_path(table_dir: str, version: int) -> str:
-    return f"{table_dir}/data/version={version}"
+def merge_transfers(rows: DataFrame) -> DataFrame:
+    """Each transfer once, with the place of its first delivery and the number of ``deliveries``.
 
+    Transfers are the same when all six fields are; a missing asset equals a missing one only.
+    """
+    return rows.groupBy(*FIELDS).agg(
+        F.min(F.struct("file", "line_no")).alias("first"), F.sum("deliveries").alias("deliveries")
+    ).select("first.file", "first.line_no", *FIELDS, "deliveries")
 
-def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest finished version of an upserted table; older ones aren't opened."""
-    latest = spark.read.parquet(f"{table_dir}/applied").agg(F.max("version")).first()[0]
-    return spark.read.parquet(_version_path(table_dir, latest))
 
+def _sender_rows(good: DataFrame) -> DataFrame:
+    return good.select(
+        F.col("src").alias("id"), F.lit(1).cast("bigint").alias("transfers"), F.col("value").alias("spent"),
+        F.col("fee").alias("fee_paid"))
 
-def _previous(spark: SparkSession, table_dir: str, batch_id: int, schema: str) -> DataFrame:
-    if batch_id == 0:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(_version_path(table_dir, batch_id - 1))
 
+def _wallet_rows(good: DataFrame) -> DataFrame:
+    return good.select("id", "address", F.lit(1).cast("bigint").alias("lines"), F.col("file").alias("first_file"))
 
-def _write_version(merged: DataFrame, applied: DataFrame, table_dir: str, batch_id: int) -> None:
-    merged.write.mode("overwrite").parquet(_version_path(table_dir, batch_id))
-    applied.write.mode("overwrite").parquet(f"{table_dir}/applied/version={batch_id}")
 
+def _transfer_rows(good: DataFrame) -> DataFrame:
+    return good.select("file", "line_no", *FIELDS, F.lit(1).cast("bigint").alias("deliveries"))
 
-SENDER_TOTALS_SCHEMA = "id bigint, transfers bigint, spent double, fee_paid double"
 
+def _mark_applied(lines: DataFrame, table_dir: str, batch_id: int) -> None:
+    lines.select("file").distinct().write.mode("overwrite").parquet(f"{table_dir}/applied/batch_id={batch_id}")
 
-def merge_sender_totals(previous: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add one file's parsed edges to the per-sender totals: grow known senders, insert new ones."""
-    delta = edges.groupBy(F.col("src").alias("id")).agg(
-        F.count(F.lit(1)).alias("d_transfers"), F.sum("value").alias("d_spent"), F.sum("fee").alias("d_fee")
-    )
-    merged = previous.join(delta, "id", "full_outer")
-    return merged.select(
-        "id",
-        (F.coalesce("transfers", F.lit(0)) + F.coalesce("d_transfers", F.lit(0))).cast("bigint").alias("transfers"),
-        (F.coalesce("spent", F.lit(0.0)) + F.coalesce("d_spent", F.lit(0.0))).alias("spent"),
-        (F.coalesce("fee_paid", F.lit(0.0)) + F.coalesce("d_fee", F.lit(0.0))).alias("fee_paid"),
-    )
 
+def _apply_file(batch: DataFrame, batch_id: int, table_dir: str, classify: Callable, rows: Callable, merge: Callable) -> None:
+    lines = classify(export_lines.normalize_lines(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+    merge(rows(lines.filter("reason IS NULL"))).write.mode("overwrite").parquet(f"{table_dir}/rows/batch_id={batch_id}")
+    lines.filter("reason IS NOT NULL").select("file", "line_no", "line", "reason").write.mode("overwrite").parquet(
+        f"{table_dir}/malformed/batch_id={batch_id}")
+    _mark_applied(lines, table_dir, batch_id)
+    lines.unpersist()
 
-def upsert_sender_totals(batch: DataFrame, batch_id: int, table_dir: str) -> None:
-    spark = batch.sparkSession
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-    edges = export_lines.parse_transfer_lines(export_lines.normalize_lines(batch))
-    merged = merge_sender_totals(_previous(spark, table_dir, batch_id, SENDER_TOTALS_SCHEMA), edges)
-    _write_version(merged, batch.select("file").distinct(), table_dir, batch_id)
-    batch.unpersist()
 
+def _applied_rows(spark: SparkSession, table_dir: str, part: str = "rows") -> DataFrame:
+    last = spark.read.parquet(f"{table_dir}/applied").agg(F.max("batch_id")).first()[0]
+    # Batches are applied in order, so all up to the last one with file names are whole.
+    return spark.read.parquet(f"{table_dir}/{part}").filter(F.col("batch_id") <= F.lit(last)).drop("batch_id")
 
-WALLET_TABLE_SCHEMA = "id bigint, address string, lines bigint, first_file string"
 
+def read_sender_totals(spark: SparkSession, table_dir: str) -> DataFrame:
+    return merge_sender_totals(_applied_rows(spark, table_dir))
 
-def merge_wallets(previous: DataFrame, wallets: DataFrame) -> DataFrame:
-    """Merge one file's parsed wallet lines by id, keeping the smaller address."""
-    delta = wallets.groupBy("id").agg(
-        F.min("address").alias("d_address"),
-        F.count(F.lit(1)).alias("d_lines"),
-        F.min("file").alias("d_file"),
-    )
-    merged = previous.join(delta, "id", "full_outer")
-    return merged.select(
-        "id",
-        F.least("address", "d_address").alias("address"),
-        (F.coalesce("lines", F.lit(0)) + F.coalesce("d_lines", F.lit(0))).cast("bigint").alias("lines"),
-        F.least("first_file", "d_file").alias("first_file"),
-    )
 
+def read_wallets(spark: SparkSession, table_dir: str) -> DataFrame:
+    return merge_wallets(_applied_rows(spark, table_dir))
 
-def upsert_wallets(batch: DataFrame, batch_id: int, table_dir: str) -> None:
-    spark = batch.sparkSession
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-    wallets = export_lines.parse_wallet_lines(export_lines.normalize_lines(batch))
-    merged = merge_wallets(_previous(spark, table_dir, batch_id, WALLET_TABLE_SCHEMA), wallets)
-    _write_version(merged, batch.select("file").distinct(), table_dir, batch_id)
-    batch.unpersist()
 
+def read_transfers(spark: SparkSession, table_dir: str) -> DataFrame:
+    return merge_transfers(_applied_rows(spark, table_dir))
 
-def _start(spark, landing_dir, checkpoint_dir, handler, available_now: bool) -> StreamingQuery:
-    writer = landed_lines(spark, landing_dir).writeStream.foreachBatch(handler).option(
-        "checkpointLocation", checkpoint_dir
-    )
+
+def read_rejects(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Malformed lines of the applied files, as ``file, line_no, line, reason``."""
+    return _applied_rows(spark, table_dir, "malformed")
+
+
+def _start(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, available_now: bool,
+           classify: Callable, rows: Callable, merge: Callable) -> StreamingQuery:
+    writer = landed_lines(spark, landing_dir).writeStream.foreachBatch(
+        lambda batch, batch_id: _apply_file(batch, batch_id, table_dir, classify, rows, merge)
+    ).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def start_sender_totals(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
                         available_now: bool = True) -> StreamingQuery:
-    """Keep ``id, transfers, spent, fee_paid`` current as transfer files land."""
-    return _start(
-        spark, landing_dir, checkpoint_dir,
-        lambda df, batch_id: upsert_sender_totals(df, batch_id, table_dir), available_now,
-    )
+    """Keep totals per sender current as transfer files land; read them with ``read_sender_totals``."""
+    return _start(spark, landing_dir, table_dir, checkpoint_dir, available_now,
+                  export_lines.classify_transfer_lines, _sender_rows, merge_sender_totals)
 
 
 def start_wallet_merge(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
                        available_now: bool = True) -> StreamingQuery:
-    """Keep ``id, address, lines, first_file`` current as wallet files land."""
-    return _start(
-        spark, landing_dir, checkpoint_dir,
-        lambda df, batch_id: upsert_wallets(df, batch_id, table_dir), available_now,
-    )
+    """Keep one address per wallet current as wallet files land; read them with ``read_wallets``."""
+    return _start(spark, landing_dir, table_dir, checkpoint_dir, available_now,
+                  export_lines.classify_wallet_lines, _wallet_rows, merge_wallets)
+
+
+def start_transfer_merge(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
+                         available_now: bool = True) -> StreamingQuery:
+    """Keep each transfer once, however often it is delivered; read them with ``read_transfers``."""
+    return _start(spark, landing_dir, table_dir, checkpoint_dir, available_now,
+                  export_lines.classify_transfer_lines, _transfer_rows, merge_transfers)
