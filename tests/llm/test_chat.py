@@ -31,3 +31,13 @@ def test_one_conversation_over_many_batches(spark):
             assert [int(t) for _, t in chat.read_turns(row["formatted"])] == list(range(row[0] * 50, row[0] * 50 + 50))
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_rows_without_a_conversation_id_are_one_conversation(spark):
+    # Made-up turns.
+    df = spark.createDataFrame([(None, 0, "user", "a"), (None, 1, "assistant", "b"), (0, 0, "user", "c")],
+                               "conv_id long, turn long, role string, text string").coalesce(1)
+    formatted = chat.format_conversations(df)
+    assert {r["conv_id"]: chat.read_turns(r["formatted"]) for r in formatted.collect()} == {
+        None: [("user", "a"), ("assistant", "b")], 0: [("user", "c")]}
+    assert {r["conv_id"]: r["n_turns"] for r in chat.conversation_digests(formatted).collect()} == {None: 2, 0: 1}

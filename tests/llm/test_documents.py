@@ -122,3 +122,11 @@ def test_fingerprints_that_differ_in_the_top_bit_are_linked(spark):
     found = {r["node"]: r["component"] for r in star_components(simhash._links(nodes, 4), "a", "b").collect()}
     groups = lambda name: {frozenset(i for i in range(len(prints)) if name(i) == n) for n in map(name, range(len(prints)))}
     assert groups(lambda i: found.get(i, i)) == groups(lambda i: component[prints[i]])
+
+
+def test_columns_named_like_helpers_survive(spark):
+    rows = [(1, "same text", "web", "en", 7, "a", "x"), (2, "Same text", "web", "en", 8, "b", "y"), (3, "other", "web", "en", 9, "c", "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, _hash long, mixing string, _cell string")
+    assert sorted(map(tuple, exact_copies.drop_copies(docs).collect())) == [rows[0], rows[2]]
+    sampled = mixing.sample_mix(docs, kept_share=1.0)
+    assert sampled.columns == docs.columns and sorted(map(tuple, sampled.collect())) == rows

@@ -69,17 +69,18 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 
     ``learnt`` lists the ``start, end`` bytes of each assistant text. Turns go by
     ``turn``, nulls first; equal ones by role and text, so a repeated row is a
-    repeated turn. Null roles and texts count as empty; other columns are
-    ignored. Conversations are spread by id; each one is a single value, so it
+    repeated turn. Null roles and texts count as empty; rows without ``conv_id``
+    make up one conversation without id; other columns are ignored. Conversations are spread by id; each one is a single value, so it
     has to fit into a task's memory.
     """
 
     def run(batches):
         for table in whole_runs(batches, ["conv_id"]):
-            conv = table["conv_id"].to_numpy()
+            ids = table["conv_id"].combine_chunks()
+            conv, known = ids.fill_null(0).to_numpy(), np.asarray(ids.is_valid())
             roles, contents = (table[c].combine_chunks() for c in ("role", "text"))
             out, turn_ends, spans = assemble(roles, contents)
-            last = np.flatnonzero(np.append(conv[1:] != conv[:-1], True))
+            last = np.flatnonzero(np.append((conv[1:] != conv[:-1]) | (known[1:] != known[:-1]), True))
             bounds = np.concatenate(([0], turn_ends[last]))
             learnt = np.flatnonzero(np.asarray(pc.equal(roles, LEARNT_ROLE).fill_null(False)))
             of = np.searchsorted(last, learnt)
@@ -89,7 +90,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
             items = pa.StructArray.from_arrays([pa.array(spans[:, 0]), pa.array(spans[:, 1])], ["start", "end"])
             offsets = np.searchsorted(of, np.arange(len(last) + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(conv[last]), formatted, pa.ListArray.from_arrays(pa.array(offsets), items)],
+                [ids.take(pa.array(last)), formatted, pa.ListArray.from_arrays(pa.array(offsets), items)],
                 ["conv_id", "formatted", "learnt"])
 
     rows = turns.select(F.col("conv_id").cast("bigint").alias("conv_id"), F.col("turn"),
@@ -124,7 +125,8 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
                 whole = "".join(f"{role}\n{text}\n" for role, text in turns)
                 rows.append((row["conv_id"], len(turns), hashlib.sha256(whole.encode()).hexdigest(),
                              len(learnt), hashlib.sha256(learnt.encode()).hexdigest(), len(row["formatted"])))
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
+            ids, *rest = zip(*rows)
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *map(pa.array, rest)], names)
 
     return formatted.mapInArrow(run, "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, "
                                      "loss_sha256 string, formatted_chars bigint")

@@ -81,8 +81,11 @@ def mark_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", kee
 
 def drop_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", keep: str = "smallest") -> DataFrame:
     """``docs`` with one row of every text, all columns as they were; of rows that repeat an id, one stays."""
-    marked = _sorted_copies(docs, text, doc_id, keep)
-    return marked.filter(F.col(doc_id).eqNullSafe(F.col("_keep")) & (F.col("_copy") == 1)).select(*docs.columns)
+    # Numbered names, so that no column of the documents is taken for one of the sort's own.
+    named = {c: f"c{i}" for i, c in enumerate(docs.columns)}
+    marked = _sorted_copies(docs.toDF(*named.values()), named[text], named[doc_id], keep)
+    return marked.filter(F.col(named[doc_id]).eqNullSafe(F.col("_keep")) & (F.col("_copy") == 1)).select(
+        *named.values()).toDF(*docs.columns)
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

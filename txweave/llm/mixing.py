@@ -11,6 +11,7 @@ cell. Everything is built-in column functions, aggregations and joins.
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -75,6 +76,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
         fitted = fitted.drop("_off")
         if worst is None or worst <= tolerance:
             break
+    else:
+        logging.getLogger(__name__).warning("after %d rounds some margin is still off by %.2g of its target", MOST_ROUNDS, worst)
     return fitted
 
 
@@ -124,7 +127,10 @@ def mix(docs: DataFrame, kept_share: float = 0.7, powers: dict[str, float] | Non
 
 def sample_mix(docs: DataFrame, **options) -> DataFrame:
     """The documents that ``mix`` samples, all columns as they were."""
-    return mix(docs, **options).filter("mixing.sampled").select(*docs.columns)
+    read = {"source", "lang", options.get("text", "text"), options.get("doc_id", "doc_id")}
+    # Other columns are numbered meanwhile, so that none is taken for one of the mix's own.
+    names = [c if c in read else f"own_{i}" for i, c in enumerate(docs.columns)]
+    return mix(docs.toDF(*names), **options).filter("mixing.sampled").select(*names).toDF(*docs.columns)
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
