@@ -50,7 +50,7 @@ NEXT_KEYS = {a + b for row in KEY_ROWS for a, b in [*zip(row, row[1:]), *zip(row
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?"
                   r"|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d")
 YEARS = 130
-# Letters that often follow each letter in English. A value of such pairs alone is taken for one word of a large dictionary.
+# Letters that often follow each letter in English. A span of such pairs is taken for words of a large dictionary.
 FOLLOWERS = {
     "a": "bcdefgiklmnprstuvwxyz", "b": "abeijlorstuy", "c": "acehiklorstuy", "d": "adegilmnorsuvwy",
     "e": "abcdefghilmnopqrstuvwxy", "f": "aefilorstuy", "g": "aeghilnorsuy", "h": "aeilmnorstuy", "i": "abcdefgklmnoprstuvxz",
@@ -60,6 +60,8 @@ FOLLOWERS = {
     "y": "abcdeilmnoprstw", "z": "aeilosuyz",
 }
 PLAIN_WORD_COST = 5.0
+# Longer spans are several words.
+LONGEST_WORD = 14
 # Guessing how a value is put together costs this for each part.
 PART_COST = 0.3
 
@@ -69,20 +71,13 @@ def _character_cost(c: str) -> float:
     return math.log10(size if c.isascii() else 10_000)
 
 
-def _plain_word(value: str) -> bool:
-    word = value.strip(".:!?()[]{}*_")
-    lower = word.lower()
-    return word in (lower, lower.upper(), lower.capitalize()) and len(word) > 1 and all(
-        b in FOLLOWERS.get(a, "") for a, b in zip(lower, lower[1:]))
-
-
 def guess_cost(value: str) -> float:
     """Ten to this power guesses find the value; linear in its length."""
     lower, n = value.lower(), len(value)
     if len(lower) != n:
         lower = value
     best = [0.0] + [math.inf] * n
-    run = walk = 1  # characters up to here that repeat, or follow each other on a keyboard
+    run = walk = plain = 1  # characters up to here that repeat, follow each other on a keyboard, or read like a word
     dates: dict[int, list[int]] = {}
     for start in range(n):
         if lower[start].isdigit() and (m := DATE.match(lower, start)):
@@ -92,6 +87,8 @@ def guess_cost(value: str) -> float:
         if end > 1:
             run = run + 1 if lower[end - 1] == lower[end - 2] else 1
             walk = walk + 1 if lower[end - 2:end] in NEXT_KEYS else 1
+            same_word = lower[end - 1] in FOLLOWERS.get(lower[end - 2], "") and (value[end - 2].isupper() or value[end - 1].islower())
+            plain = plain + 1 if same_word else 1
         if run >= 3:
             cost = min(cost, best[end - run] + _character_cost(value[end - 1]) + math.log10(run) + PART_COST)
         if walk >= 3:
@@ -104,8 +101,10 @@ def guess_cost(value: str) -> float:
             if word in WORD_COST:
                 cased = 0.0 if value[end - length:end].islower() else 0.5
                 cost = min(cost, best[end - length] + WORD_COST[word] + cased + PART_COST)
+        if plain > 3:
+            cost = min(cost, best[end - min(plain, LONGEST_WORD)] + PLAIN_WORD_COST + PART_COST)
         best[end] = cost
-    return min(best[n], PLAIN_WORD_COST) if _plain_word(value) else best[n]
+    return best[n]
 
 
 def secret_spans(text: str) -> list[tuple[int, int, int, float | None]]:
