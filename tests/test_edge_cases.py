@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.graphs import make_graph
 from txweave.operators import components, flows, paths, ranking, triangles, validation
+from txweave.operators.diameter import diameter
 
 
 def test_static_and_dynamic_rank_differ(spark):
@@ -64,7 +65,7 @@ def test_fewer_hops_win_on_equal_cost(spark):
 
 def test_zero_fee_cycle_terminates(spark):
     graph, _, _ = make_graph(spark, [(1, "a"), (2, "b")], [(1, 2, 1.0, 0.0), (2, 1, 1.0, 0.0)])
-    row = paths.diameter(graph).collect()[0]
+    row = diameter(graph).collect()[0]
     assert row["distance"] == 0.0 and row["src"] is None and row["dst_address"] is None
 
 
@@ -97,7 +98,7 @@ def test_graph_without_edges(spark):
     assert components.component_count(labelled).collect()[0]["components"] == 3
     assert flows.wallet_extremes(graph).count() == 0
     assert flows.most_spent(graph).count() == 0
-    d = paths.diameter(graph).collect()[0]
+    d = diameter(graph).collect()[0]
     assert d["distance"] == 0.0 and d["src"] is None
 
 

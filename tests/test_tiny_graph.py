@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.graphs import make_graph, tiny_tables
 from txweave.operators import communities, components, flows, paths, ranking, triangles
+from txweave.operators.diameter import diameter
 
 
 @pytest.fixture(scope="module")
@@ -20,7 +21,7 @@ def names(graph, rows_df, col="id"):
 
 def test_diameter(tiny):
     graph, _ = tiny
-    row = paths.diameter(graph).collect()[0]
+    row = diameter(graph).collect()[0]
     assert row["distance"] == pytest.approx(0.333, abs=1e-12)
     assert (row["src_address"], row["dst_address"]) == ("C", "I")
 

@@ -115,5 +115,5 @@ def test_readers_skip_a_file_that_was_not_finished(spark, tmp_out):
     whole = spark.createDataFrame([(1, 2, 3.0, 0.5)], "id bigint, transfers bigint, spent double, fee_paid double")
     for batch in (0, 1):
         whole.write.parquet(f"{tmp_out}/rows/batch_id={batch}")
-    upserts._mark_applied(spark.createDataFrame([("f1",)], "file string"), tmp_out, 0)
+    upserts.mark_applied(spark.createDataFrame([("f1",)], "file string"), tmp_out, 0)
     assert rows(upserts.read_sender_totals(spark, tmp_out)) == [(1, 2, 3.0, 0.5)]

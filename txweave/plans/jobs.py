@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from txweave.operators import (
     circles, communities, components, flows, owners, paths, profile, ranking, triangles, validation,
 )
+from txweave.operators import diameter as farthest
 from txweave.operators.graph import (
     TransactionGraph,
     build_graph,
@@ -338,7 +339,7 @@ def eccentricity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def diameter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return paths.diameter(load_graph(spark, tables_dir))
+    return farthest.diameter(load_graph(spark, tables_dir))
 
 
 # --- whole-graph summaries -----------------------------------------------------------

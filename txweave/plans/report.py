@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txweave.operators import communities, components, flows, paths, ranking, triangles
+from txweave.operators.diameter import diameter
 from txweave.operators.graph import TransactionGraph, build_graph
 from txweave.sinks import text_files
 from txweave.sources import export_lines
@@ -43,6 +44,7 @@ class ReportSettings:
     label_iterations: int = 7
     top: int = 10
     bands: int = 5
+    with_diameter: bool = True  # by far the slowest section; without it the report starts with the shortest path
 
 
 def _text(c: Column) -> Column:
@@ -72,7 +74,7 @@ def _name(address: Column, vertex_id: Column) -> Column:
 
 
 def diameter_lines(graph: TransactionGraph) -> DataFrame:
-    d = paths.diameter(graph)
+    d = diameter(graph)
     return d.select(
         F.lit(1).alias("line_no"),
         F.format_string(
@@ -199,7 +201,7 @@ def default_route_ends(graph: TransactionGraph) -> tuple[str, str]:
 def analytics_report(graph: TransactionGraph, labels_path: str, components_path: str,
                      settings: ReportSettings = ReportSettings(),
                      overwrite: bool = False) -> DataFrame:
-    """Run the seven analyses, write the labels and components files, return the report rows."""
+    """Run the analyses, write the labels and components files, return the report rows."""
     src_address, dst_address = settings.src_address, settings.dst_address
     if src_address is None or dst_address is None:
         default_src, default_dst = default_route_ends(graph)
@@ -214,7 +216,7 @@ def analytics_report(graph: TransactionGraph, labels_path: str, components_path:
     text_files.write_components(components.component_summary(labelled), components_path, overwrite)
 
     sections = [
-        _section(1, diameter_lines(graph)),
+        *([_section(1, diameter_lines(graph))] if settings.with_diameter else []),
         _section(2, shortest_path_lines(graph, src_address, dst_address), blanks=3),
         _section(3, label_lines(labels, labels_path)),
         _section(4, extremes_lines(graph)),

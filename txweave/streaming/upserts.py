@@ -63,7 +63,7 @@ def _transfer_rows(good: DataFrame) -> DataFrame:
     return good.select("file", "line_no", *FIELDS, F.lit(1).cast("bigint").alias("deliveries"))
 
 
-def _mark_applied(lines: DataFrame, table_dir: str, batch_id: int) -> None:
+def mark_applied(lines: DataFrame, table_dir: str, batch_id: int) -> None:
     lines.select("file").distinct().write.mode("overwrite").parquet(f"{table_dir}/applied/batch_id={batch_id}")
 
 
@@ -72,31 +72,31 @@ def _apply_file(batch: DataFrame, batch_id: int, table_dir: str, classify: Calla
     merge(rows(lines.filter("reason IS NULL"))).write.mode("overwrite").parquet(f"{table_dir}/rows/batch_id={batch_id}")
     lines.filter("reason IS NOT NULL").select("file", "line_no", "line", "reason").write.mode("overwrite").parquet(
         f"{table_dir}/malformed/batch_id={batch_id}")
-    _mark_applied(lines, table_dir, batch_id)
+    mark_applied(lines, table_dir, batch_id)
     lines.unpersist()
 
 
-def _applied_rows(spark: SparkSession, table_dir: str, part: str = "rows") -> DataFrame:
+def applied_rows(spark: SparkSession, table_dir: str, part: str = "rows") -> DataFrame:
     last = spark.read.parquet(f"{table_dir}/applied").agg(F.max("batch_id")).first()[0]
     # Batches are applied in order, so all up to the last one with file names are whole.
     return spark.read.parquet(f"{table_dir}/{part}").filter(F.col("batch_id") <= F.lit(last)).drop("batch_id")
 
 
 def read_sender_totals(spark: SparkSession, table_dir: str) -> DataFrame:
-    return merge_sender_totals(_applied_rows(spark, table_dir))
+    return merge_sender_totals(applied_rows(spark, table_dir))
 
 
 def read_wallets(spark: SparkSession, table_dir: str) -> DataFrame:
-    return merge_wallets(_applied_rows(spark, table_dir))
+    return merge_wallets(applied_rows(spark, table_dir))
 
 
 def read_transfers(spark: SparkSession, table_dir: str) -> DataFrame:
-    return merge_transfers(_applied_rows(spark, table_dir))
+    return merge_transfers(applied_rows(spark, table_dir))
 
 
 def read_rejects(spark: SparkSession, table_dir: str) -> DataFrame:
     """Malformed lines of the applied files, as ``file, line_no, line, reason``."""
-    return _applied_rows(spark, table_dir, "malformed")
+    return applied_rows(spark, table_dir, "malformed")
 
 
 def _start(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, available_now: bool,
