@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.graphs import make_graph
 from txweave.operators import communities, components, flows, paths, ranking
 from txweave.operators.graph import build_graph, find_wallet_ids
-from txweave.operators.joins import JoinPolicy, count_hot_keys
+from txweave.operators.joins import JoinPolicy, count_hot_keys, lookup_join
 from txweave.plans import jobs
 
 
@@ -96,6 +96,17 @@ def test_salted_joins_give_the_same_answers(spark):
                 assert u == pytest.approx(v, rel=1e-12) if isinstance(u, float) else u == v
 
 
+def test_addresses_of_two_million_wallets_are_not_broadcast(spark):
+    transfers, addresses = spark.range(5).withColumnRenamed("id", "src"), spark.range(5).select("id", F.col("id").alias("address"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plans = [plan_text(lookup_join(transfers, addresses, "src", "id", small_rows=n)) for n in (1_900_000, 10_000)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert ["SortMergeJoin" in plan for plan in plans] == [True, False]
+
+
 def test_salting_splits_the_hot_wallet(spark):
     edges = [(0, i, 1.0, 0.01) for i in range(1, 30)]
     graph, _, _ = make_graph(spark, [(i, f"w{i}") for i in range(30)], edges)
