@@ -3,8 +3,8 @@
 A wallet is stored once, with the name of the component that it first joined.
 When a file links components that have different names, only these names are
 stored as merged; no member is written again. A file is therefore read along
-with the stored names of its own wallets, never with earlier files. Readers
-follow the merged names, which are far fewer than the wallets.
+with the stored names of its own wallets, never with earlier files. Files that
+wait together are applied together. Readers follow the merged names, which are far fewer than the wallets.
 
 A name is the smallest id that was linked to the wallet at the time. The smallest
 wallet of a component always keeps its own id as name, so the smallest of all
@@ -22,11 +22,11 @@ from txweave.operators.joins import JoinPolicy, lookup_join
 from txweave.operators.stars import star_components
 from txweave.sources import export_lines
 from txweave.streaming.ingest import landed_lines
-from txweave.streaming.upserts import applied_rows, mark_applied
+from txweave.streaming.upserts import _mark_applied, applied_rows
 
 
 def apply_transfer_file(batch: DataFrame, batch_id: int, table_dir: str, policy: JoinPolicy = JoinPolicy()) -> None:
-    """Add one file's wallets and links. A batch applied again replaces what it wrote before."""
+    """Add the wallets and links of one or more whole files. A batch applied again replaces what it wrote before."""
     spark = batch.sparkSession
     lines = export_lines.classify_transfer_lines(export_lines.normalize_lines(batch)).persist(StorageLevel.MEMORY_AND_DISK)
     pairs = lines.filter("reason IS NULL").select("src", "dst").distinct()
@@ -48,7 +48,7 @@ def apply_transfer_file(batch: DataFrame, batch_id: int, table_dir: str, policy:
     }
     for part, rows in parts.items():
         rows.write.mode("overwrite").parquet(f"{table_dir}/{part}/batch_id={batch_id}")
-    mark_applied(lines, table_dir, batch_id)
+    _mark_applied(lines, table_dir, batch_id)
     lines.unpersist()
 
 

@@ -2,8 +2,9 @@
 
 Export files land in a folder as Parquet files of ``file, line_no, line``
 rows (one landed file per export file). A Structured Streaming query reads
-the folder with ``maxFilesPerTrigger=1``, so each micro-batch is one whole
-export file; lines are cleaned and parsed with the batch functions.
+the folder in micro-batches of whole export files: all that wait, up to
+``FILES_PER_BATCH``, so a backlog of small files doesn't cost a batch each.
+Lines are cleaned and parsed with the batch functions.
 
 Exactly-once comes from two pieces: the query's checkpoint records which
 files every batch id consumed, so a restart replays an unfinished batch with
@@ -22,10 +23,11 @@ from pyspark.sql.streaming import StreamingQuery
 from txweave.sources import export_lines
 
 LANDING_SCHEMA = "file string, line_no bigint, line string"
+FILES_PER_BATCH = 1_000
 
 
-def landed_lines(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream of landed export lines, ``files_per_batch`` whole files per batch."""
+def landed_lines(spark: SparkSession, landing_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """A stream of landed export lines, at most ``files_per_batch`` whole files per batch."""
     return (
         spark.readStream.schema(LANDING_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)

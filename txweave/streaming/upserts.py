@@ -1,10 +1,10 @@
 """Keyed tables kept current as export files arrive.
 
 Three tables are kept this way: totals per sender, the merged wallet listing, and
-the transfers without repeated deliveries. Each micro-batch is one whole export
-file. It is parsed, reduced to one row per key and written once, under its batch
-id; rows of earlier files are neither read nor written again. Readers reduce the
-rows of all files by key with the same function, so a key has one row whatever
+the transfers without repeated deliveries. Each micro-batch holds whole export
+files. They are parsed, reduced to one row per file and key and written once, under
+the batch id; rows of earlier files are neither read nor written again. Readers reduce
+the rows of all files by key with the same function, so a key has one row whatever
 the order of the files.
 
 A batch replayed after a stop overwrites its own folder, and the query's
@@ -28,51 +28,51 @@ from txweave.streaming.ingest import landed_lines
 FIELDS = export_lines.TRANSFER_FIELDS
 
 
-def merge_sender_totals(rows: DataFrame) -> DataFrame:
-    """``id, transfers, spent, fee_paid``, summed by id."""
-    return rows.groupBy("id").agg(*[F.sum(c).alias(c) for c in ("transfers", "spent", "fee_paid")])
+def merge_sender_totals(rows: DataFrame, *by: str) -> DataFrame:
+    """``id, transfers, spent, fee_paid``, summed by id, and apart for each value of the columns ``by``."""
+    return rows.groupBy(*by, "id").agg(*[F.sum(c).alias(c) for c in ("transfers", "spent", "fee_paid")])
 
 
-def merge_wallets(rows: DataFrame) -> DataFrame:
+def merge_wallets(rows: DataFrame, *by: str) -> DataFrame:
     """``id, address, lines, first_file``: the smallest address and file name of each id, and its number of lines."""
-    return rows.groupBy("id").agg(
+    return rows.groupBy(*by, "id").agg(
         F.min("address").alias("address"), F.sum("lines").alias("lines"), F.min("first_file").alias("first_file"))
 
 
-def merge_transfers(rows: DataFrame) -> DataFrame:
+def merge_transfers(rows: DataFrame, *by: str) -> DataFrame:
     """Each transfer once, with the place of its first delivery and the number of ``deliveries``.
 
     Transfers are the same when all six fields are; a missing asset equals a missing one only.
     """
-    return rows.groupBy(*FIELDS).agg(
+    return rows.groupBy(*by, *FIELDS).agg(
         F.min(F.struct("file", "line_no")).alias("first"), F.sum("deliveries").alias("deliveries")
     ).select("first.file", "first.line_no", *FIELDS, "deliveries")
 
 
 def _sender_rows(good: DataFrame) -> DataFrame:
     return good.select(
-        F.col("src").alias("id"), F.lit(1).cast("bigint").alias("transfers"), F.col("value").alias("spent"),
+        "file", F.col("src").alias("id"), F.lit(1).cast("bigint").alias("transfers"), F.col("value").alias("spent"),
         F.col("fee").alias("fee_paid"))
 
 
 def _wallet_rows(good: DataFrame) -> DataFrame:
-    return good.select("id", "address", F.lit(1).cast("bigint").alias("lines"), F.col("file").alias("first_file"))
+    return good.select("file", "id", "address", F.lit(1).cast("bigint").alias("lines"), F.col("file").alias("first_file"))
 
 
 def _transfer_rows(good: DataFrame) -> DataFrame:
     return good.select("file", "line_no", *FIELDS, F.lit(1).cast("bigint").alias("deliveries"))
 
 
-def mark_applied(lines: DataFrame, table_dir: str, batch_id: int) -> None:
+def _mark_applied(lines: DataFrame, table_dir: str, batch_id: int) -> None:
     lines.select("file").distinct().write.mode("overwrite").parquet(f"{table_dir}/applied/batch_id={batch_id}")
 
 
-def _apply_file(batch: DataFrame, batch_id: int, table_dir: str, classify: Callable, rows: Callable, merge: Callable) -> None:
+def _apply_files(batch: DataFrame, batch_id: int, table_dir: str, classify: Callable, rows: Callable, merge: Callable) -> None:
     lines = classify(export_lines.normalize_lines(batch)).persist(StorageLevel.MEMORY_AND_DISK)
-    merge(rows(lines.filter("reason IS NULL"))).write.mode("overwrite").parquet(f"{table_dir}/rows/batch_id={batch_id}")
+    merge(rows(lines.filter("reason IS NULL")), "file").write.mode("overwrite").parquet(f"{table_dir}/rows/batch_id={batch_id}")
     lines.filter("reason IS NOT NULL").select("file", "line_no", "line", "reason").write.mode("overwrite").parquet(
         f"{table_dir}/malformed/batch_id={batch_id}")
-    mark_applied(lines, table_dir, batch_id)
+    _mark_applied(lines, table_dir, batch_id)
     lines.unpersist()
 
 
@@ -102,7 +102,7 @@ def read_rejects(spark: SparkSession, table_dir: str) -> DataFrame:
 def _start(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, available_now: bool,
            classify: Callable, rows: Callable, merge: Callable) -> StreamingQuery:
     writer = landed_lines(spark, landing_dir).writeStream.foreachBatch(
-        lambda batch, batch_id: _apply_file(batch, batch_id, table_dir, classify, rows, merge)
+        lambda batch, batch_id: _apply_files(batch, batch_id, table_dir, classify, rows, merge)
     ).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
