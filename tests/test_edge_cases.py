@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.graphs import make_graph
 from txweave.operators import components, flows, paths, ranking, triangles, validation
 from txweave.operators.diameter import diameter
+from txweave.operators.joins import JoinPolicy
 
 
 def test_static_and_dynamic_rank_differ(spark):
@@ -25,6 +26,23 @@ def test_fixed_point_rank_is_the_limit_of_static_rounds(spark):
         assert fixed[k] == pytest.approx(v, rel=1e-6)
 
 
+def test_fixed_point_takes_no_more_rounds_in_a_larger_graph(spark, monkeypatch):
+    rounds, incoming = [], ranking.RankFlow.incoming
+    monkeypatch.setattr(ranking.RankFlow, "incoming", lambda self, *args: rounds.append(1) or incoming(self, *args))
+    found = []
+    for copies, policy in ((1, JoinPolicy()), (200, JoinPolicy(broadcast_rows=0))):
+        edges = [(10 * c + a, 10 * c + b, 1.0, 0.1) for c in range(copies) for a, b in ((0, 1), (1, 2), (2, 0), (2, 3), (4, 0))]
+        graph, _, _ = make_graph(spark, [(e[0], "w") for e in edges], edges)
+        graph.policy = policy
+        rounds.clear()
+        ranks = {r["id"]: r["rank"] for r in ranking.pagerank_fixed_point(graph, 0.2).collect()}
+        assert len(ranks) == 5 * copies
+        found.append((len(rounds), [ranks[i] for i in range(5)], [ranks[10 * (copies - 1) + i] for i in range(5)]))
+    (few, first, _), (many, same, last) = found
+    assert few == many
+    assert same == pytest.approx(first, rel=1e-9) and last == pytest.approx(first, rel=1e-9)
+
+
 def test_banded_triangles(spark):
     edges = [(0, 1), (1, 2), (0, 2), (3, 4), (4, 5), (3, 5), (2, 3), (2, 4)]
     graph, w, _ = make_graph(spark, [(i, f"w{i}") for i in range(15)], [(s, d, 1.0, 0.1) for s, d in edges])
