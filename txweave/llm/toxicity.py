@@ -99,10 +99,10 @@ def fit_terms(features: list[np.ndarray], toxic: np.ndarray, class_weight: tuple
     none = FactorizationMachine(bias, np.empty(0, np.uint32), np.empty(0, np.float32), np.empty((0, FACTORS), np.float32))
     if not 0 < toxic.sum() < len(toxic):
         return none
-    terms, column = np.unique(np.concatenate(features), return_inverse=True)
-    row = np.repeat(np.arange(len(features), dtype=np.int32), [len(f) for f in features])
-    used = np.bincount(column, minlength=len(terms))
-    bad = np.bincount(column[(toxic == 1)[row]], minlength=len(terms))
+    terms, used = np.unique(np.concatenate(features), return_counts=True)
+    in_bad, times = np.unique(np.concatenate([f for f, y in zip(features, toxic) if y == 1]), return_counts=True)
+    bad = np.zeros(len(terms), np.int64)
+    bad[np.searchsorted(terms, in_bad)] = times
     n, n_bad = len(toxic), toxic.sum()
     gap = bad / n_bad - (used - bad) / (n - n_bad)
     rate = np.minimum(used / n, 1 - 1 / (2 * n))
@@ -111,18 +111,17 @@ def fit_terms(features: list[np.ndarray], toxic: np.ndarray, class_weight: tuple
     best = best[chi[best] >= min(LEAST_CHI_SQUARE, n / 4)]
     if not len(best):
         return none
-    place = np.full(len(terms), -1)
-    place[best] = np.arange(len(best))
-    known = place[column] >= 0
+    terms = terms[best]
     x = np.zeros((n, len(best)), np.float32)
-    x[row[known], place[column][known]] = 1
+    for i, own in enumerate(features):
+        x[i] = np.isin(terms, own)
 
     rng = np.random.default_rng(seed)
     model = [np.float32(bias), np.zeros(len(best), np.float32), rng.normal(0, 0.01, (len(best), FACTORS)).astype(np.float32)]
     first, second = [np.zeros_like(p) for p in model], [np.zeros_like(p) for p in model]
     scaled = weight / weight.sum()
     for t in range(1, rounds + 1):
-        machine = FactorizationMachine(float(model[0]), terms[best], model[1], model[2])
+        machine = FactorizationMachine(float(model[0]), terms, model[1], model[2])
         error = scaled * (1 / (1 + np.exp(-np.clip(machine.logits(x), -30, 30))) - toxic)
         sums = x @ model[2]
         slopes = (error.sum(), x.T @ error + 1e-5 * model[1],
@@ -132,7 +131,7 @@ def fit_terms(features: list[np.ndarray], toxic: np.ndarray, class_weight: tuple
             second[i] = 0.999 * second[i] + 0.001 * slope**2
             step = first[i] / (1 - 0.9**t) / (np.sqrt(second[i] / (1 - 0.999**t)) + 1e-8)
             model[i] = (model[i] - 0.03 * step).astype(np.float32)
-    return FactorizationMachine(float(model[0]), terms[best], model[1], model[2])
+    return FactorizationMachine(float(model[0]), terms, model[1], model[2])
 
 
 def fit(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id",
