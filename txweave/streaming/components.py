@@ -22,7 +22,7 @@ from txweave.operators.joins import JoinPolicy, lookup_join
 from txweave.operators.stars import star_components
 from txweave.sources import export_lines
 from txweave.streaming.ingest import landed_lines
-from txweave.streaming.upserts import _mark_applied, applied_rows
+from txweave.streaming.upserts import applied_rows, mark_applied
 
 
 def apply_transfer_file(batch: DataFrame, batch_id: int, table_dir: str, policy: JoinPolicy = JoinPolicy()) -> None:
@@ -48,7 +48,7 @@ def apply_transfer_file(batch: DataFrame, batch_id: int, table_dir: str, policy:
     }
     for part, rows in parts.items():
         rows.write.mode("overwrite").parquet(f"{table_dir}/{part}/batch_id={batch_id}")
-    _mark_applied(lines, table_dir, batch_id)
+    mark_applied(lines.select("file").distinct(), table_dir, batch_id)
     lines.unpersist()
 
 

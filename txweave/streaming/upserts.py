@@ -63,8 +63,13 @@ def _transfer_rows(good: DataFrame) -> DataFrame:
     return good.select("file", "line_no", *FIELDS, F.lit(1).cast("bigint").alias("deliveries"))
 
 
+def mark_applied(files: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Record the files (``file``) of a batch whose rows are all written; only then do readers see them."""
+    files.select("file").write.mode("overwrite").parquet(f"{table_dir}/applied/batch_id={batch_id}")
+
+
 def _mark_applied(lines: DataFrame, table_dir: str, batch_id: int) -> None:
-    lines.select("file").distinct().write.mode("overwrite").parquet(f"{table_dir}/applied/batch_id={batch_id}")
+    mark_applied(lines.select("file").distinct(), table_dir, batch_id)
 
 
 def _apply_files(batch: DataFrame, batch_id: int, table_dir: str, classify: Callable, rows: Callable, merge: Callable) -> None:
