@@ -29,6 +29,17 @@ def test_class_probabilities_sum_to_one():
     assert np.allclose(np.exp(lm.class_logs(weights, features)).sum(axis=1), 1, atol=1e-5)
 
 
+def test_probabilities_of_both_steps_to_a_class_sum_to_one():
+    rng = np.random.default_rng(4)
+    weights = rng.normal(size=lm.BUCKETS * (lm.GROUPS + lm.CLASSES)).astype(np.float32)
+    features = np.repeat(rng.integers(0, lm.BUCKETS, (5, 1)), lm.CLASSES, axis=1)
+    every = np.arange(lm.CLASSES)
+    assert np.isclose(np.exp(lm.chosen_logs(weights, features, every)).sum(), 1, atol=1e-5)
+    before = lm.chosen_logs(weights, features, every)[77]
+    lm.learn(weights, np.zeros(lm.BUCKETS * (1 + lm.GROUPS), np.float32), features[:, :1], np.array([77]))
+    assert lm.chosen_logs(weights, features, every)[77] > before
+
+
 def test_slopes_are_summed_by_row_of_weights():
     rng = np.random.default_rng(3)
     slope = rng.normal(size=(300, lm.CLASSES)).astype(np.float32)

@@ -4,7 +4,8 @@ The softmax is factored by word classes. The class of the next word is
 predicted from hashed features of the words before it: the last word, the last
 two together, and the second and third last with the words between skipped. The
 word within its class follows its count. Frequent words are classes of their
-own; the others share one by how they begin.
+own; the others share one by how they begin. Classes are chosen in two steps, first
+a group and then one of its classes, so a word is weighed against few others.
 
 All training texts are counted and learnt from. In each round every core learns
 from its share of the texts, and the changes to the weights are averaged on
@@ -19,6 +20,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from math import nan
 from zlib import crc32
 
 import numpy as np
@@ -32,14 +34,13 @@ from txweave.runtime import ensure_checkpoint_dir
 from txweave.sources.tables import read_table
 
 END = b""  # no word is empty
-OWN_CLASSES, CLASSES = 48, 128
+OWN_CLASSES, CLASSES, GROUPS = 48, 128, 16
 # Words whose counts every task holds, and how many of them are told apart as context.
 HEAD_WORDS, CONTEXT_WORDS = 131_072, 8_192
 BUCKETS = 1 << 14
 ROUNDS = 4
 RATE = 0.5
 STEP_TOKENS = 4_096
-FEW_ROWS = 16  # so few rows are summed one by one
 BLOCKS = 256  # pieces in which changed weights are averaged
 REMEMBERED_WORDS = 300_000
 WORDS_BACK = 3
@@ -84,12 +85,16 @@ class SeenWords(dict):
         self.classes, self.contexts, self.logs, self.keys = array("i", [-1]), array("q", [0]), array("d", [0]), array("q", [0])
 
     def __missing__(self, word: bytes) -> int:
-        key = word_key(word)
+        key, shared = word_key(word), shared_class(word)
         rank = self.rank.get(key)
-        own = rank is not None and rank < OWN_CLASSES
-        self.classes.append(rank if own else shared_class(word))
-        self.contexts.append(key if rank is not None and rank < CONTEXT_WORDS else shared_class(word))
-        self.logs.append(float("nan") if rank is None else self.log_counts[rank])
+        if rank is None:
+            self.classes.append(shared)
+            self.contexts.append(shared)
+            self.logs.append(nan)
+        else:
+            self.classes.append(rank if rank < OWN_CLASSES else shared)
+            self.contexts.append(key if rank < CONTEXT_WORDS else shared)
+            self.logs.append(self.log_counts[rank])
         self.keys.append(key)
         self[word] = number = len(self.keys) - 1
         return number
@@ -97,7 +102,7 @@ class SeenWords(dict):
 
 @dataclass(frozen=True)
 class Tokens:
-    """All tokens of some texts: ``ends`` of the texts, word numbers, classes and rows of features."""
+    """All tokens of some texts: ``ends`` of the texts, word numbers, classes and buckets of features."""
 
     ends: np.ndarray
     numbers: np.ndarray
@@ -122,52 +127,56 @@ def read_tokens(batch: list[bytes], seen: SeenWords) -> Tokens:
     keys = np.stack([last, last * np.uint64(3) + second * np.uint64(7_919), second + np.uint64(1 << 40), third + np.uint64(1 << 41)])
     mixed = keys * np.uint64(0x9E3779B97F4A7C15)
     buckets = ((mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(50)
-    # Row 0 of the weights belongs to every token; it learns how common the classes are.
-    features = np.maximum(buckets.astype(np.int64), 1)
+    # Bucket 0 belongs to every token; it learns how common the classes are.
+    features = np.concatenate([np.maximum(buckets.astype(np.int32), 1), np.zeros((1, len(at)), np.int32)])
     return Tokens(np.array(ends), number[at], np.frombuffer(seen.classes, np.int32)[number[at]], features)
 
 
-def class_logs(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Natural log-probabilities of all classes, a row a token."""
-    logits = weights[features[0]] + weights[0]
-    for rows in features[1:]:
-        logits += weights[rows]
-    logits -= logits.max(axis=1, keepdims=True)
-    logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
-    return logits
+def steps(weights: np.ndarray, features: np.ndarray, classes: np.ndarray) -> Iterator[tuple]:
+    """The two steps to a class: the rows of weights a step owns, those weights, the rows tokens use, and what they chose."""
+    group, member = np.divmod(classes, CLASSES // GROUPS)
+    yield slice(BUCKETS), weights[:BUCKETS * GROUPS].reshape(BUCKETS, -1), features, group
+    yield slice(BUCKETS, None), weights[BUCKETS * GROUPS:].reshape(BUCKETS * GROUPS, -1), features * GROUPS + group, member
 
 
-def row_sums(slope: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of weights that ``features`` names, and the sum of their tokens' slopes.
+def class_logs(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Natural log-probabilities of all that a step can choose, a row a token."""
+    logits = weights.take(rows[0], axis=0)
+    for more in rows[1:]:
+        logits += weights.take(more, axis=0)
+    logits = np.ascontiguousarray(logits.T)  # Few choices and many tokens are summed faster this way round.
+    logits -= logits.max(axis=0)
+    logits -= np.log(np.exp(logits).sum(axis=0))
+    return logits.T
 
-    Rows go by falling use, so the k-th tokens of all rows that have one are added in one step.
-    """
-    rows = features.ravel().astype(np.min_scalar_type(BUCKETS - 1))
-    order = np.argsort(rows, kind="stable")
-    starts = np.flatnonzero(np.diff(rows[order].astype(np.int64), prepend=-1))
-    used = np.diff(starts, append=len(rows))
-    busiest = np.argsort(-used, kind="stable")
-    starts, used = starts[busiest], used[busiest]
-    token = order % len(slope)
-    total, added = slope[token[starts]], 1
-    while (left := int(np.searchsorted(-used, -added))) > FEW_ROWS:
-        total[:left] += slope[token[starts[:left] + added]]
-        added += 1
-    for i in range(left):
-        total[i] += slope[token[starts[i] + added:starts[i] + used[i]]].sum(axis=0)
-    return rows[order[starts]], total
+
+def chosen_logs(weights: np.ndarray, features: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Natural log-probability of each token's own class."""
+    return sum(class_logs(own, rows)[np.arange(len(chosen)), chosen]
+               for _, own, rows, chosen in steps(weights, features, classes))
+
+
+def row_sums(slope: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of weights that ``features`` names, and the sum of their tokens' slopes."""
+    rows = features.ravel()
+    order = np.argsort(rows)
+    rows, token = rows.take(order), np.tile(np.arange(len(slope)), len(features)).take(order)
+    starts = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
+    return rows.take(starts), np.add.reduceat(slope.take(token, axis=0), starts, axis=0)
 
 
 def learn(weights: np.ndarray, squares: np.ndarray, features: np.ndarray, classes: np.ndarray) -> None:
     """One gradient step in place, each row of weights at its own pace."""
-    slope = np.exp(class_logs(weights, features))
-    slope[np.arange(len(classes)), classes] -= 1
-    whole = slope.sum(axis=0)
-    squares[0] += whole @ whole
-    weights[0] -= RATE * whole / np.sqrt(squares[0] + 1)
-    changed, total = row_sums(slope, features)
-    squares[changed] += np.einsum("ij,ij->i", total, total)
-    weights[changed] -= total * (RATE / np.sqrt(squares[changed] + 1))[:, None]
+    for part, own, rows, chosen in steps(weights, features, classes):
+        slope = np.ascontiguousarray(np.exp(class_logs(own, rows)))
+        slope[np.arange(len(chosen)), chosen] -= 1
+        # The last feature is the bucket that all tokens share, which leaves few rows to tell apart.
+        whole = np.stack([np.bincount(rows[-1], column) for column in slope.T], axis=1)
+        changed, total = row_sums(slope, rows[:-1])
+        pace = squares[part]
+        for at, change in ((np.arange(len(whole)), whole), (changed, total)):
+            pace[at] += np.einsum("ij,ij->i", change, change)
+            own[at] = own.take(at, axis=0) - change * (RATE / np.sqrt(pace.take(at) + 1))[:, None]
 
 
 def _count_words(batches) -> Iterator[pa.RecordBatch]:
@@ -190,7 +199,7 @@ def _count_words(batches) -> Iterator[pa.RecordBatch]:
 def _changes(batches, model: LanguageModel) -> Iterator[pa.RecordBatch]:
     """What one core learns from its texts, as changes to the weights."""
     seen, weights = SeenWords(model), model.weights.copy()
-    squares, tokens = np.zeros(len(weights), np.float32), 0
+    squares, tokens = np.zeros(BUCKETS * (1 + GROUPS), np.float32), 0
     for batch in small_batches(batches):
         read = read_tokens(text_bytes(batch.column("text")), seen)
         for lo in range(0, len(read.classes), STEP_TOKENS):
@@ -230,8 +239,10 @@ def train(docs: DataFrame, counts: DataFrame) -> LanguageModel:
         sizes[group] -= n + 1
         common[rank] += n
     common[OWN_CLASSES:] = sizes[OWN_CLASSES:]
-    weights = np.zeros((BUCKETS, CLASSES), np.float32)
-    weights[0] = np.log(common / common.sum())
+    weights = np.zeros(BUCKETS * (GROUPS + CLASSES), np.float32)
+    grouped = common.reshape(GROUPS, -1).sum(axis=1)
+    weights[:GROUPS] = np.log(grouped / grouped.sum())
+    weights[BUCKETS * GROUPS:][:CLASSES] = np.log(common / np.repeat(grouped, CLASSES // GROUPS))
     model = LanguageModel(tokens, words, head["word"].to_numpy(), head["n"].to_numpy(), sizes, weights)
     cores = max(1, spark.sparkContext.defaultParallelism)
     for share in range(ROUNDS):
@@ -240,7 +251,7 @@ def train(docs: DataFrame, counts: DataFrame) -> LanguageModel:
         changes = learnt.groupBy("block").applyInArrow(_average, "block int, change binary").collect()
         if changes:
             change = b"".join(bytes(r["change"]) for r in sorted(changes, key=lambda r: r["block"]))
-            model = replace(model, weights=model.weights + np.frombuffer(change, np.float32).reshape(BUCKETS, CLASSES))
+            model = replace(model, weights=model.weights + np.frombuffer(change, np.float32))
     return model
 
 
@@ -253,8 +264,7 @@ def _text_scores(batches, model: LanguageModel) -> Iterator[pa.RecordBatch]:
         rows, ids = batch.column("row").to_numpy(), batch.column("doc_id")
         logs = np.frombuffer(seen.logs, np.float64)[read.numbers]
         by_class = np.concatenate([
-            class_logs(model.weights, read.features[:, lo:lo + STEP_TOKENS])[
-                np.arange(len(read.classes[lo:lo + STEP_TOKENS])), read.classes[lo:lo + STEP_TOKENS]]
+            chosen_logs(model.weights, read.features[:, lo:lo + STEP_TOKENS], read.classes[lo:lo + STEP_TOKENS])
             for lo in range(0, len(read.classes), STEP_TOKENS)]).astype(np.float64) / np.log(10)
         head = ~np.isnan(logs)
         inside = np.where(head & (read.classes >= OWN_CLASSES), logs, 0) - size_logs[read.classes]
